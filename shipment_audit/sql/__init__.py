@@ -8,19 +8,9 @@ check the Spark operators.
 
 from __future__ import annotations
 
-from pathlib import Path
 
-_HERE = Path(__file__).parent
+def reference_sql(include_partial: bool = False) -> dict[str, str]:
+    """Statements by query name; `include_partial` adds those that omit free-text columns."""
+    from shipment_audit.sql.reference import PARTIAL, STATEMENTS
 
-
-def _read(name: str) -> str:
-    return (_HERE / name).read_text()
-
-
-def reference_sql() -> dict[str, str]:
-    out = {}
-    for path in sorted(_HERE.glob("*.sql")):
-        if path.name.startswith("_"):
-            continue
-        out[path.stem] = _read(path.name)
-    return out
+    return {k: v for k, v in STATEMENTS.items() if include_partial or k not in PARTIAL}
