@@ -413,3 +413,27 @@ def slowest_carriers(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_preview(spark: SparkSession, folder: str) -> DataFrame:
     return views.exposure_preview(insights.exposure_by_carrier_lane(_scored(spark, folder)))
+
+
+# --- published batch outputs ------------------------------------------------------
+
+
+def reconcile_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the upload batch job into the shared work folder and read back its rows."""
+    from shipment_audit.plans.batch import reconcile_uploads
+    from shipment_audit.plans.storage import new_token, shared_work_folder
+
+    out_dir = f"{shared_work_folder(spark)}/reconcile_batch-{new_token()}"
+    result = reconcile_uploads(_uploads(spark, folder), out_dir)
+    return spark.read.parquet(result.tables["reconciled"])
+
+
+def report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report of the batch under `folder` and list the tables written."""
+    from shipment_audit.plans.report import publish_report
+    from shipment_audit.plans.storage import new_token, shared_work_folder
+
+    scored, flags = _scored_and_flags(spark, folder)
+    out_dir = f"{shared_work_folder(spark)}/report-{new_token()}"
+    _, written = publish_report(scored, flags, out_dir)
+    return written

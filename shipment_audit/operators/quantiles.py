@@ -102,11 +102,15 @@ def order_statistics(
     bins: int = 2048,
     collect_limit: int = 20_000,
     max_rounds: int = 64,
+    first_round: dict[str, list] | None = None,
 ) -> dict[str, dict[int, float]]:
     """Exact k-th smallest non-null values (0-based `ranks`) of each column.
 
-    `bounds[c]` must hold every non-null value of column `c`.
+    `bounds[c]` must hold every non-null value of column `c`.  A histogram
+    already taken over a column's whole range (`first_round[c]`, a sorted
+    list of (bucket, count, min, max)) replaces the first pass for it.
     """
+    first_round = first_round or {}
     result: dict[str, dict[int, float]] = {c: {} for c in ranks}
     # Pending: (column, rank within interval, original rank, interval)
     pending = []
@@ -123,12 +127,15 @@ def order_statistics(
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("quantile refinement did not converge")
-        keys = sorted({(c, iv) for c, _, _, iv in pending})
+        keys = sorted({(c, iv) for c, _, _, iv in pending if not (rounds == 1 and c in first_round)})
         index = {key: i for i, key in enumerate(keys)}
-        hist = _histogram(df, [_Interval(c, lo, hi) for c, (lo, hi) in keys], bins, guard=False)
+        hist = _histogram(df, [_Interval(c, lo, hi) for c, (lo, hi) in keys], bins, guard=False) if keys else {}
         next_pending = []
         for c, local, k, iv in pending:
-            buckets = hist[index[(c, iv)]]
+            if rounds == 1 and c in first_round:
+                buckets = first_round[c]
+            else:
+                buckets = hist[index[(c, iv)]]
             before = 0
             for _, cnt, mn, mx in buckets:
                 if local < before + cnt:
@@ -175,6 +182,7 @@ def exact_quantiles(
     """
     narrow = df.select(*columns)
     stats: dict[str, tuple[int, float, float]] = {}
+    first_round: dict[str, list] = {}
     if domains is None:
         row = narrow.agg(
             *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
@@ -184,17 +192,19 @@ def exact_quantiles(
         for i, c in enumerate(columns):
             stats[c] = (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"])
     else:
+        # One pass both counts the rows and histograms the whole domain.
         intervals = [_Interval(c, float(domains[c][0]), float(domains[c][1])) for c in columns]
-        hist = _histogram(narrow, intervals, 1, guard=True)
+        hist = _histogram(narrow, intervals, bins, guard=True)
         for i, c in enumerate(columns):
             outside = sum(cnt for b, cnt, _, _ in hist[i] if b < 0)
             if outside:
                 raise ValueError(f"{outside} values of {c} fall outside {domains[c]}")
-            inside = [(cnt, mn, mx) for b, cnt, mn, mx in hist[i] if b >= 0]
-            n = sum(x[0] for x in inside)
-            lo = min((x[1] for x in inside), default=None)
-            hi = max((x[2] for x in inside), default=None)
+            inside = [(b, cnt, mn, mx) for b, cnt, mn, mx in hist[i] if b >= 0]
+            n = sum(x[1] for x in inside)
+            lo = min((x[2] for x in inside), default=None)
+            hi = max((x[3] for x in inside), default=None)
             stats[c] = (n, lo, hi)
+            first_round[c] = inside
     ranks: dict[str, list[int]] = {}
     plan: dict[str, list[tuple[int, int, float]]] = {}
     for c in columns:
@@ -214,6 +224,7 @@ def exact_quantiles(
         {c: (stats[c][1], stats[c][2]) for c in ranks},
         bins=bins,
         collect_limit=collect_limit,
+        first_round=first_round,
     )
     out = {}
     for c in columns:

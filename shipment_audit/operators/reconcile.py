@@ -73,12 +73,22 @@ def missing_pod() -> F.Column:
     return ~F.col("Status").eqNullSafe("Delivered")
 
 
+# Parsed dates ride along with the measured rows so each text is parsed once.
+PARSED_DATES = {"Dispatch_Date": "Dispatch_Time", "Delivery_Date": "Delivery_Time"}
+
+
 def add_discrepancies(matched: DataFrame) -> DataFrame:
-    """Add the seven uncleaned measures to matched rows (dates stay text)."""
+    """Add the seven uncleaned measures to matched rows.
+
+    The date texts stay as they are; their parsed values are carried in
+    `Dispatch_Time` and `Delivery_Time` for `parse_dates`.
+    """
     return matched.withColumns(
         {
             "Quantity_Difference": quantity_difference(),
             "Expected_Amount": expected_amount(),
+            "Dispatch_Time": parse_document_time("Dispatch_Date"),
+            "Delivery_Time": parse_document_time("Delivery_Date"),
         }
     ).withColumns(
         {
@@ -86,7 +96,7 @@ def add_discrepancies(matched: DataFrame) -> DataFrame:
                 F.col("Expected_Amount") - missing_as_zero("Total_Invoice_Amount")
             ),
             "Weight_Difference": weight_difference(),
-            "Delivery_Delay_Days": delivery_delay(),
+            "Delivery_Delay_Days": whole_days_between("Dispatch_Time", "Delivery_Time"),
             "Missing_Signature": missing_signature(),
             "POD_Missing": missing_pod(),
         }
@@ -95,9 +105,7 @@ def add_discrepancies(matched: DataFrame) -> DataFrame:
 
 def parse_dates(df: DataFrame) -> DataFrame:
     """Turn the dispatch and delivery texts into TIMESTAMP_NTZ by the ISO rule."""
-    return df.withColumns(
-        {
-            "Dispatch_Date": parse_document_time("Dispatch_Date"),
-            "Delivery_Date": parse_document_time("Delivery_Date"),
-        }
-    )
+    if all(parsed in df.columns for parsed in PARSED_DATES.values()):
+        replaced = df.withColumns({text: F.col(parsed) for text, parsed in PARSED_DATES.items()})
+        return replaced.drop(*PARSED_DATES.values())
+    return df.withColumns({text: parse_document_time(text) for text in PARSED_DATES})

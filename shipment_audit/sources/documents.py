@@ -42,6 +42,21 @@ def normalise_document(df: DataFrame, columns, keep=()) -> DataFrame:
     return df.select(*out)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse scan over the cluster's cores.
+
+    A scan of few large row groups yields fewer partitions than there are
+    cores, and every later narrow stage inherits that.  Only then are rows
+    dealt round-robin to `defaultParallelism` partitions; scans that are
+    already wide (the normal case for big tables) are left untouched, so no
+    extra shuffle is added at scale.  The decision uses file metadata only.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_documents(spark: SparkSession, folder: str, keep_arrival: bool = False) -> Documents:
     """Read `lorry_receipts`, `delivery_proofs` and `freight_invoices` under `folder`.
 
@@ -51,7 +66,7 @@ def read_documents(spark: SparkSession, folder: str, keep_arrival: bool = False)
     keep = ("received_at",) if keep_arrival else ()
 
     def load(table, columns):
-        return normalise_document(spark.read.parquet(f"{folder}/{table}.parquet"), columns, keep)
+        return spread(normalise_document(spark.read.parquet(f"{folder}/{table}.parquet"), columns, keep))
 
     return Documents(
         lr=load(LR_TABLE, schemas.LR_COLUMNS),
