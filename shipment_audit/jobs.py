@@ -437,3 +437,32 @@ def report_tables(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = f"{shared_work_folder(spark)}/report-{new_token()}"
     _, written = publish_report(scored, flags, out_dir)
     return written
+
+
+# --- incremental matching ------------------------------------------------------------
+
+
+def stream_match_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the three document tables into a fresh match store; return its final table."""
+    from shipment_audit.plans.storage import new_token, shared_work_folder
+    from shipment_audit.streaming.jobs import stream_documents
+    from shipment_audit.streaming.store import MatchedStore
+
+    root = f"{shared_work_folder(spark)}/stream_match-{new_token()}"
+    store = MatchedStore(spark, f"{root}/store")
+    query = stream_documents(spark, folder, store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return store.current()
+
+
+def upsert_matched_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the documents day by day to a fresh match store; return its final table."""
+    from shipment_audit.plans.storage import new_token, shared_work_folder
+    from shipment_audit.streaming.jobs import arriving_documents, stage_arrivals, upsert_daily
+    from shipment_audit.streaming.store import MatchedStore
+
+    root = f"{shared_work_folder(spark)}/upsert-{new_token()}"
+    store = MatchedStore(spark, f"{root}/store")
+    staged = stage_arrivals(arriving_documents(spark, folder), f"{root}/arrivals")
+    upsert_daily(store, staged)
+    return store.current()
