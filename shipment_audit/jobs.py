@@ -466,3 +466,16 @@ def upsert_matched_shipments(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_arrivals(arriving_documents(spark, folder), f"{root}/arrivals")
     upsert_daily(store, staged)
     return store.current()
+
+
+def learned_fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned fraud probability per shipment (logistic regression on the batch)."""
+    from shipment_audit.operators import learned
+
+    from shipment_audit.plans.storage import materialize
+
+    scored, flags = _scored_and_flags(spark, folder)
+    # Training iterates over the features many times: write them once.
+    features = materialize(learned.fraud_features(scored, flags), "fraud_features")
+    model = learned.train_fraud_model(features)
+    return learned.learned_fraud_risk(features, model)
