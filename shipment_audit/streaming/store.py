@@ -135,13 +135,13 @@ class MatchedStore:
 
     # -- applying ---------------------------------------------------------------
 
-    def prepare_rows(self, batch: str, arrived: DataFrame, history: DataFrame) -> str:
+    def prepare_rows(self, batch: str, arrived: DataFrame, history: DataFrame, attempt: str | None = None) -> str:
         """Write a batch's replacement rows under a new, uncommitted attempt; return it.
 
         `history` must include `arrived`.  Nothing is visible to readers
         until `commit` records the attempt.
         """
-        attempt = f"{batch}-{new_token()}"
+        attempt = attempt or f"{batch}-{new_token()}"
         touched = arrived.filter(F.col("Shipment_ID").isNotNull()).select("Shipment_ID").distinct()
         related = history.join(touched, "Shipment_ID", "left_semi")
         unkeyed = arrived.filter(F.col("Shipment_ID").isNull() & (F.col("kind") == "LR"))
@@ -185,7 +185,5 @@ class MatchedStore:
         new_docs.write.mode("errorifexists").parquet(f"{self.folder}/documents/attempt={attempt}")
         this = self._read("documents", [attempt]).drop("attempt")
         history = this if previous is None else previous.drop("attempt").unionByName(this)
-        if not self.apply_rows(batch, this, history):
-            return False
-        # The documents of this attempt become visible with its commit entry.
-        return True
+        # The documents and rows of this attempt become visible with its commit entry.
+        return self.commit(batch, self.prepare_rows(batch, this, history, attempt))
