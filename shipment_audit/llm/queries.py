@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, mixing, subwords, toxicity
+from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, subwords, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources with weights 1, 2, 3 in turn takes from each document."""
     mix = mixing.mix_documents(_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, compared by pairs of words."""
+    groups = near_duplicates.group_documents(_table(spark, folder, "documents"), words=2, percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
