@@ -119,6 +119,63 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def link_block(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
+    """Compare all sets of one block; a link from each id to the first one that it reaches in the block."""
+    members, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(members)
+    members, owners = members[order], owners[order]
+    starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
+    holders = np.diff(np.append(starts, len(members)))
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for count in range(2, 17):  # shingles that few texts share: add up the pairs
+        group = owners[starts[holders == count][:, None] + np.arange(count)]
+        if len(group):
+            pairs = group[:, :, None] * len(sets) + group[:, None, :]
+            both += np.bincount(pairs.ravel(), minlength=both.size).reshape(both.shape)
+    common = np.flatnonzero(holders > 16)
+    for first in range(0, len(common), 4096):  # the others: multiply their table of texts with itself
+        part = common[first : first + 4096]
+        columns = np.repeat(np.arange(len(part)), holders[part])
+        rows = np.concatenate([owners[starts[c] : starts[c] + holders[c]] for c in part])
+        table = np.zeros((len(sets), len(part)), np.float32)
+        table[rows, columns] = 1
+        both += table @ table.T
+    sizes = np.array([len(s) for s in sets], np.float64)
+    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        nearer = np.where(linked, first[None, :], len(sets)).min(1)
+        if (nearer == first).all():
+            return [(ids[i], ids[f]) for i, f in enumerate(first) if i != f]
+        first = nearer
+
+
+def confirm_blocks(buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) within buckets (key, id, size), each compared as a whole.
+
+    A large bucket is dealt into parts of about a thousand texts or a million
+    shingles, and each two parts meet in a block of their own.  Blocks return
+    no more links than they have texts.
+    """
+    share_package(buckets.sparkSession)
+    parts = buckets.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / 1000, F.sum("size") / 1_000_000)).alias("parts"))
+    dealt = buckets.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = blocks.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.col("id").alias("doc_id"))
+    kind = buckets.schema["id"].dataType.simpleString()
+
+    def run(block: pa.Table) -> pa.Table:
+        sets = [hashed(shingles(t, words)) for t in block["text"].to_pylist()]
+        links = link_block(block["doc_id"].to_pylist(), sets, percent)
+        return pa.table([pa.array([x[i] for x in links], block.schema.field("doc_id").type) for i in (0, 1)], ["a", "b"])
+
+    # Blocks are small but take long, so Spark must not merge their partitions by size.
+    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.join(texts, "doc_id").repartition(partitions, "key", "low", "high")
+    return spread.groupBy("key", "low", "high").applyInArrow(run, f"a {kind}, b {kind}").distinct()
+
+
 def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Find the group of near-duplicates that each text belongs to.
 
@@ -129,9 +186,9 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     one document.  Rows without a doc_id keep a null component.
 
     Large groups never meet in all pairs.  Each band's bucket is first
-    compared with one of its members, the hub; after the links found so far
-    are joined into components, only members of different components are
-    compared.  Texts with equal sets are compared once.
+    compared with one of its members, the hub.  Buckets that the links found so
+    far do not join into one component are then compared as a whole, in blocks.
+    Texts with equal sets are compared once.
     """
     sketched = materialize(sketch_documents(docs, words), "sketches")
     alike = sketched.where("digest is not null and doc_id is not null").groupBy("digest").agg(
@@ -151,11 +208,8 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     roots = connected_components(links)
 
     placed = buckets.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    placed = materialize(placed.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub")), "buckets")
-    apart = placed.where("root <> hub_root and id <> hub").select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
-    others = placed.where("id <> hub").select("key", F.col("id").alias("b"), "size", F.col("root").alias("root_b"), (F.col("root") == F.col("hub_root")).alias("with_hub"))
-    second = apart.join(others, "key").where("root_a <> root_b and (with_hub or a < b)").where(close.format("size_a")).select("a", "b").distinct()
-    more = materialize(confirm(second, texts, words, percent), "confirmed-links")
+    apart = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+    more = materialize(confirm_blocks(buckets.join(apart, "key").select("key", "id", "size"), texts, words, percent), "confirmed-links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
