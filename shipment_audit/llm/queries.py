@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, subwords, toxicity
+from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, repeated_passages, subwords, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, compared by pairs of words."""
     groups = near_duplicates.group_documents(_table(spark, folder, "documents"), words=2, percent=80)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes or more that occur twice are removed."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=200)
+    n_removed = F.col("n_bytes") - F.length("kept")
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
