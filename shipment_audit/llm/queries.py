@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, repeated_passages, subwords, toxicity
+from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=200)
     n_removed = F.col("n_bytes") - F.length("kept")
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of all documents; a seventh of the ids is held out to compare models on."""
+    return pitman_yor.score_documents(_table(spark, folder, "documents"), _hash_share("doc_id", 7) == 2)
