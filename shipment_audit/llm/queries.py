@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity
+from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,12 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of all documents; a seventh of the ids is held out to compare models on."""
     return pitman_yor.score_documents(_table(spark, folder, "documents"), _hash_share("doc_id", 7) == 2)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by inner product in steps of 1/256."""
+    rows = _table(spark, folder, "embeddings")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    found = vector_search.nearest_vectors(rows.where(finite).select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
