@@ -224,7 +224,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows without a doc_id stay.  Of repeated rows with one doc_id, one stays.
     """
-    groups = group_documents(docs, words, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.join(dropped, "doc_id", "left_anti").unionByName(docs.where("doc_id is null"))
+    groups = materialize(group_documents(docs, words, percent), "near-duplicate-groups")
+    rows = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first"))
+    dropped = materialize(rows.where("doc_id <> first").select("doc_id"), "dropped-documents")
+    repeated = materialize(rows.where("doc_id = first and n > 1").select("doc_id"), "repeated-documents")
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity, vector_search
+from shipment_audit.llm import host_rules, licenses, main_text, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = vector_search.nearest_vectors(rows.where(finite).select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", k=5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages and its length."""
+    return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -173,13 +173,13 @@ def cut_spans(text: bytes, spans: list) -> tuple[bytes, int]:
     return b"".join(kept) + text[max(done, 0) :], runs
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts elsewhere.
 
     Texts count as UTF-8 bytes, and strings are judged on the input, so all
     copies of a passage go.  Returns doc_id, n_bytes, n_spans (separate runs
-    removed) and `kept` (binary; a cut may fall inside a character), one row
-    for each input row.  A null text counts as empty; texts shorter than
+    removed) and `kept` (binary), one row for each input row.  A cut may fall
+    inside a character; with `whole_characters` the rest of it goes too.  A null text counts as empty; texts shorter than
     `length` stay whole; repeated rows are copies of each other.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -190,6 +190,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             cut = [cut_spans(t, s) for t, s in zip(texts, batch.column("spans").to_pylist())]
+            if whole_characters:
+                cut = [(kept.decode("utf-8", "ignore").encode("utf-8"), runs) for kept, runs in cut]
             columns = [pa.array([len(t) for t in texts], pa.int64()), pa.array([c[1] for c in cut], pa.int64()), pa.array([c[0] for c in cut], pa.binary())]
             yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_spans", "kept"])
 
