@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_work_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
@@ -39,10 +41,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage at an expensive stage boundary: every later pass
     reads columnar files (with pruning and pushdown) instead of re-running
     the joins, and a lost executor costs a re-read, not a recomputation.
+    Shuffle files of the write are freed as soon as it ends.
     """
     spark = df.sparkSession
     path = f"{shared_work_folder(spark)}/{name}-{new_token()}"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
