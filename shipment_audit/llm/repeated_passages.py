@@ -183,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, whole_character
     `length` stay whole; repeated rows are copies of each other.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    spans = repeated_spans(keyed.select("key", "text"), length)
+    spans = materialize(repeated_spans(keyed.select("key", "text"), length), "repeated-spans")
     listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
