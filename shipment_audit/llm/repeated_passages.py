@@ -148,7 +148,8 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """
     share_package(keyed.sparkSession)
     cut = materialize(_segment_rows(keyed, length), "segments")
-    anchors = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join is free to split the rows of a frequent anchor.
+    anchors = materialize(cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = materialize(cut.join(anchors, "anchor"), "shared-segments")
     kinds = shared.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
     kinds = materialize(kinds, "segment-kinds")
