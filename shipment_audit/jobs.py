@@ -32,8 +32,9 @@ def scored_batch(spark: SparkSession, folder: str, settings: AuditSettings = DEF
     return _score(read_documents(spark, folder), settings)
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    return scored_batch(spark, folder).scored
+def _scored(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The scored table; with `columns`, only those next to the shipment key, the measures and the risk."""
+    return _score(read_documents(spark, folder), columns=columns or None).scored
 
 
 def _scored_and_flags(spark: SparkSession, folder: str):
@@ -240,43 +241,43 @@ def flagged_shipment_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.carrier_risk(_scored(spark, folder))
+    return insights.carrier_risk(_scored(spark, folder, "Transport_Company"))
 
 
 def driver_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.driver_risk(_scored(spark, folder))
+    return insights.driver_risk(_scored(spark, folder, "Driver_Name"))
 
 
 def lane_risk(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.lane_risk(_scored(spark, folder))
+    return insights.lane_risk(_scored(spark, folder, "Origin", "Destination"))
 
 
 def exposure_by_carrier_lane(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.exposure_by_carrier_lane(_scored(spark, folder))
+    return insights.exposure_by_carrier_lane(_scored(spark, folder, "Transport_Company", "Origin", "Destination"))
 
 
 def suspicious_carriers(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.suspicious_carriers(_scored(spark, folder))
+    return insights.suspicious_carriers(_scored(spark, folder, "Transport_Company"))
 
 
 def delay_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.delay_trends(_scored(spark, folder))
+    return insights.delay_trends(_scored(spark, folder, "Dispatch_Date"))
 
 
 def pod_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.pod_compliance(_scored(spark, folder))
+    return insights.pod_compliance(_scored(spark, folder, "Status"))
 
 
 def investigation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.investigation_summary(_scored(spark, folder))
+    return insights.investigation_summary(_scored(spark, folder, "Transport_Company", "Origin", "Destination", "Status"))
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.executive_kpis(_scored(spark, folder))
+    return insights.executive_kpis(_scored(spark, folder, "Transport_Company", "Origin", "Destination", "Status"))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.overview_kpis(_scored(spark, folder))
+    return insights.overview_kpis(_scored(spark, folder, "Transport_Company", "Origin", "Destination", "Status"))
 
 
 def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,51 +286,51 @@ def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.risk_distribution(_scored(spark, folder))
+    return insights.risk_distribution(_scored(spark, folder, "Status"))
 
 
 def exposure_by_risk_level(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.exposure_by_risk_level(_scored(spark, folder))
+    return insights.exposure_by_risk_level(_scored(spark, folder, "Status"))
 
 
 def charge_composition(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.charge_composition(_scored(spark, folder))
+    return insights.charge_composition(_scored(spark, folder, "Freight_Charge", "Fuel_Surcharge", "Tax"))
 
 
 def exposure_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.exposure_matrix(_scored(spark, folder))
+    return insights.exposure_matrix(_scored(spark, folder, "Transport_Company", "Origin", "Destination"))
 
 
 def top_exposure_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.top_exposure_matrix(insights.exposure_by_carrier_lane(_scored(spark, folder)))
+    return insights.top_exposure_matrix(insights.exposure_by_carrier_lane(_scored(spark, folder, "Transport_Company", "Origin", "Destination")))
 
 
 def carrier_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.carrier_leaderboard(_scored(spark, folder))
+    return insights.carrier_leaderboard(_scored(spark, folder, "Transport_Company"))
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.route_summary(_scored(spark, folder))
+    return insights.route_summary(_scored(spark, folder, "Origin", "Destination"))
 
 
 def cost_leakage(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.cost_leakage(_scored(spark, folder))
+    return insights.cost_leakage(_scored(spark, folder, "Status"))
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.alerts(_scored(spark, folder))
+    return insights.alerts(_scored(spark, folder, "Transport_Company", "Origin", "Destination", "Status"))
 
 
 def delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.delay_histogram(_scored(spark, folder))
+    return insights.delay_histogram(_scored(spark, folder, "Status"))
 
 
 def invoice_difference_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.invoice_difference_profile(_scored(spark, folder))
+    return insights.invoice_difference_profile(_scored(spark, folder, "Status"))
 
 
 def approx_invoice_difference_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.approx_invoice_difference_profile(_scored(spark, folder))
+    return insights.approx_invoice_difference_profile(_scored(spark, folder, "Status"))
 
 
 def fraud_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,6 +346,14 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return insights.executive_summary(insights.report_kpis(scored, flags), insights.investigation_summary(scored))
 
 
+def carrier_monthly_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.carrier_monthly_risk(_scored(spark, folder, "Transport_Company", "Dispatch_Date"))
+
+
+def lane_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.lane_delay_profile(_measured(spark, folder))
+
+
 # --- row views and rankings ---------------------------------------------------------
 
 
@@ -353,7 +362,7 @@ def risk_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipment_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return views.shipment_ids(_scored(spark, folder))
+    return views.shipment_ids(_scored(spark, folder, "Status"))
 
 
 def shipment_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,39 +389,39 @@ def investigation_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def riskiest_carriers(spark: SparkSession, folder: str) -> DataFrame:
-    return views.riskiest_carriers(insights.carrier_risk(_scored(spark, folder)))
+    return views.riskiest_carriers(insights.carrier_risk(_scored(spark, folder, "Transport_Company")))
 
 
 def best_carriers(spark: SparkSession, folder: str) -> DataFrame:
-    return views.best_carriers(insights.carrier_risk(_scored(spark, folder)))
+    return views.best_carriers(insights.carrier_risk(_scored(spark, folder, "Transport_Company")))
 
 
 def slowest_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return views.slowest_routes(insights.route_summary(_scored(spark, folder)))
+    return views.slowest_routes(insights.route_summary(_scored(spark, folder, "Origin", "Destination")))
 
 
 def riskiest_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return views.riskiest_routes(insights.route_summary(_scored(spark, folder)))
+    return views.riskiest_routes(insights.route_summary(_scored(spark, folder, "Origin", "Destination")))
 
 
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return views.busiest_routes(insights.route_summary(_scored(spark, folder)))
+    return views.busiest_routes(insights.route_summary(_scored(spark, folder, "Origin", "Destination")))
 
 
 def riskiest_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return views.riskiest_drivers(insights.driver_risk(_scored(spark, folder)))
+    return views.riskiest_drivers(insights.driver_risk(_scored(spark, folder, "Driver_Name")))
 
 
 def most_mismatched_carriers(spark: SparkSession, folder: str) -> DataFrame:
-    return views.most_mismatched_carriers(_scored(spark, folder))
+    return views.most_mismatched_carriers(_scored(spark, folder, "Transport_Company"))
 
 
 def slowest_carriers(spark: SparkSession, folder: str) -> DataFrame:
-    return views.slowest_carriers(_scored(spark, folder))
+    return views.slowest_carriers(_scored(spark, folder, "Transport_Company"))
 
 
 def exposure_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return views.exposure_preview(insights.exposure_by_carrier_lane(_scored(spark, folder)))
+    return views.exposure_preview(insights.exposure_by_carrier_lane(_scored(spark, folder, "Transport_Company", "Origin", "Destination")))
 
 
 # --- published batch outputs ------------------------------------------------------

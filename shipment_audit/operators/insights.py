@@ -87,6 +87,38 @@ def delay_trends(scored: DataFrame) -> DataFrame:
     )
 
 
+def carrier_monthly_risk(scored: DataFrame) -> DataFrame:
+    """Risk and exposure per carrier and dispatch month, next to the carrier's month before.
+
+    The month before is the latest earlier one with rows.  Rows without a
+    dispatch date form the month 'NaT', which has none before it.
+    """
+    month = F.coalesce(F.date_format("Dispatch_Date", "yyyy-MM"), F.lit("NaT"))
+    months = _carriers(scored).groupBy(CARRIER, month.alias("Month")).agg(
+        F.count(F.lit(1)).alias("Shipments"),
+        F.avg("Risk_Score").alias("Mean_Risk_Score"),
+        F.sum("Invoice_Difference").alias("Exposure"),
+    )
+    # 'NaT' sorts after every year, so no month sees it as the one before.
+    before = F.lag("Mean_Risk_Score").over(Window.partitionBy(CARRIER).orderBy("Month"))
+    return months.withColumn("Previous_Mean_Risk_Score", F.when(F.col("Month") != "NaT", before))
+
+
+def lane_delay_profile(measured: DataFrame) -> DataFrame:
+    """Exact quartiles of transit days per lane, over uncleaned rows with both dates known.
+
+    Days are whole numbers, so a lane's exact quartiles need one count for each
+    different number of days, however many deliveries it has.
+    """
+    days = F.col("Delivery_Delay_Days")
+    quarter = F.percentile(days, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    known = measured.filter(F.col("Dispatch_Time").isNotNull() & F.col("Delivery_Time").isNotNull())
+    lanes = known.groupBy(lane().alias("Lane")).agg(
+        F.count(F.lit(1)).alias("Deliveries"), quarter.alias("q"), F.count_if(days > 2).alias("Over_Two_Days")
+    )
+    return lanes.select("Lane", "Deliveries", F.col("q")[0].alias("Q25"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q75"), "Over_Two_Days")
+
+
 def _compliance(delivered: F.Column, rows: F.Column) -> F.Column:
     return F.coalesce(F.try_divide(delivered * 100.0, rows), F.lit(0.0))
 

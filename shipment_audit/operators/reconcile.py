@@ -12,6 +12,7 @@ from shipment_audit.functions import (
     whole_days_between,
 )
 
+_LR_KEY = "_lr_shipment"
 _POD_KEY = "_pod_shipment"
 _INV_KEY = "_inv_shipment"
 
@@ -20,11 +21,11 @@ def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame) -> DataFr
     """Receipts left-joined to proofs, then to invoices, on the exact shipment key.
 
     Every receipt row survives; duplicate keys multiply rows and nothing is
-    deduplicated.  A null key matches nothing (so null-keyed receipts never
-    meet each other in one task's join buffer).  Orphan proofs and invoices
-    drop out.  Both joins use the same key, so the receipts are shuffled once
-    and the second join reuses that partitioning; adaptive execution turns a
-    small side into a broadcast and splits skewed receipt partitions.
+    deduplicated.  A null key matches nothing: such receipts get a join key of
+    their own, which spreads them over all tasks.  Orphan proofs and invoices
+    drop out.  Both joins use the same key, so the receipts are shuffled once.
+    Because of that, Spark splits a frequent key only with
+    `spark.sql.adaptive.forceOptimizeSkewedJoin` set to true.
     """
     pod_side = pod.select(
         F.col(schemas.KEY).alias(_POD_KEY), *schemas.names(schemas.POD_COLUMNS)[1:]
@@ -32,9 +33,11 @@ def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame) -> DataFr
     inv_side = invoice.select(
         F.col(schemas.KEY).alias(_INV_KEY), *schemas.names(schemas.INVOICE_COLUMNS)[1:]
     )
-    receipts = lr.select(*schemas.names(schemas.LR_COLUMNS))
-    joined = receipts.join(pod_side, receipts[schemas.KEY] == pod_side[_POD_KEY], "left").join(
-        inv_side, receipts[schemas.KEY] == inv_side[_INV_KEY], "left"
+    names = schemas.names(schemas.LR_COLUMNS)
+    unmatched = F.concat(F.lit("\0"), F.xxhash64(*names).cast("string"))
+    receipts = lr.select(*names, F.coalesce(F.col(schemas.KEY), unmatched).alias(_LR_KEY))
+    joined = receipts.join(pod_side, receipts[_LR_KEY] == pod_side[_POD_KEY], "left").join(
+        inv_side, receipts[_LR_KEY] == inv_side[_INV_KEY], "left"
     )
     return joined.select(*schemas.MATCHED_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,18 @@ from shipment_audit.settings import DEFAULT_SETTINGS, AuditSettings
 from shipment_audit.sources.documents import Documents
 
 
+#: What every measure, clip and risk rule works on.
+MEASURES = [
+    "Quantity_Difference",
+    "Expected_Amount",
+    "Invoice_Difference",
+    "Weight_Difference",
+    "Delivery_Delay_Days",
+    "Missing_Signature",
+    "POD_Missing",
+]
+
+
 @dataclass
 class ScoredBatch:
     """A scored batch and the intermediate tables it was built from."""
@@ -45,7 +58,8 @@ def score_prepared(filled: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS
         clipped, fences = clean.clip_outliers(filled, settings.bounds, settings.iqr_factor)
     else:
         clipped, fences = filled, []
-    scored = risk.add_risk(clipped, settings.risk).select(*schemas.SCORED_COLUMNS)
+    scored = risk.add_risk(clipped, settings.risk)
+    scored = scored.select(*(c for c in schemas.SCORED_COLUMNS if c in scored.columns))
     return scored, fences
 
 
@@ -53,6 +67,7 @@ def score_shipments(
     docs: Documents,
     settings: AuditSettings = DEFAULT_SETTINGS,
     materialize_stage: bool = True,
+    columns: Iterable[str] | None = None,
 ) -> ScoredBatch:
     """Score every matched row of a batch.
 
@@ -60,9 +75,14 @@ def score_shipments(
     quartiles set every row's fences), so it is written once to the shared
     work folder; the quartile passes and every consumer of the scored table
     then read columnar files instead of re-running the joins.
+    With `columns`, it holds only those document columns besides
+    the shipment key and the measures, and so does the scored table.
     """
     measured = measure(docs)
     filled = prepare(measured, settings)
+    if columns is not None:
+        wanted = {schemas.KEY, *MEASURES, *columns}
+        filled = filled.select(*(c for c in filled.columns if c in wanted))
     if materialize_stage:
         filled = materialize(filled, "prepared")
     scored, fences = score_prepared(filled, settings)

@@ -66,6 +66,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder (atomic on HDFS and local file systems)."""
     fs, src = _hadoop_fs(spark, source)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
+from shipment_audit.plans.storage import is_folder
 from shipment_audit.sources.documents import INVOICE_TABLE, LR_TABLE, POD_TABLE, normalise_document
 from shipment_audit.streaming.store import KINDS, MatchedStore, as_wide
 
@@ -37,63 +38,45 @@ def stage_arrivals(documents: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(documents.schema.add("month", "string")).parquet(folder)
 
 
-def upsert_daily(
-    store: MatchedStore, staged: DataFrame, days: list[str] | None = None, parallel: int = 8
-) -> list[str]:
+def upsert_daily(store: MatchedStore, staged: DataFrame, days: list[str] | None = None) -> list[str]:
     """Apply one batch per calendar day of arrival, in day order; returns days committed.
 
     `staged` holds wide document rows with a text `day` column (see
-    `stage_arrivals`).  A day's replacement rows depend only on documents
-    received up to that day, so up to `parallel` days are prepared at once
-    (each as an invisible attempt); commits then happen strictly in day
-    order, so readers see the table advance one day at a time.  Days already
-    committed are skipped: calling again after a stop resumes from the first
-    uncommitted day, and a repeated day changes nothing.
+    `stage_arrivals`).  The replacement rows of all pending days come from one
+    job, which matches each shipment as of each day that touched it.  Commits
+    then happen in day order, so readers see the table advance one day at a
+    time.  Days already committed are skipped: calling again after a stop
+    resumes from the first uncommitted day, and a repeated day changes nothing.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     if days is None:
         days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     done = store.committed()
-    pending = [d for d in days if d not in done]
-    docs = staged.drop("received_at")
-
-    def prepare(day: str) -> str:
-        month = day[:7]
-        arrived = docs.filter((F.col("month") == month) & (F.col("day") == day)).drop("day", "month")
-        history = docs.filter((F.col("month") <= month) & (F.col("day") <= day)).drop("day", "month")
-        return store.prepare_rows(day, arrived, history)
-
-    committed = []
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for day, attempt in zip(pending, pool.map(prepare, pending)):
-            if store.commit(day, attempt):
-                committed.append(day)
-    return committed
+    pending = sorted(d for d in days if d not in done)
+    if not pending:
+        return []
+    return store.commit_days(store.prepare_days(pending, staged.drop("received_at", "month")))
 
 
-def stream_documents(spark: SparkSession, folder: str, store: MatchedStore, checkpoint: str, max_files: int = 1):
+def stream_documents(spark: SparkSession, folder: str, store: MatchedStore, checkpoint: str, max_files: int | None = None):
     """Start a stream over the three document tables that keeps `store` current.
 
     The three tables are read as file streams and unioned into one stream of
     wide document rows; each micro-batch is merged into the store through
     `foreachBatch`, keyed by the micro-batch id, so a replay after a restart
     (Spark re-delivers the last uncommitted micro-batch) is skipped by the
-    store's log.  Progress is checkpointed under `checkpoint`.
+    store's log.  Progress is checkpointed under `checkpoint`.  `max_files`
+    limits how many files of a table one micro-batch takes.
     """
     parts = []
     for kind, table in _TABLES.items():
-        # A table may be a single file or a folder of files; either way the
-        # stream watches `folder` and picks the table's files by name.
-        name = f"{table}.parquet"
-        schema = spark.read.parquet(f"{folder}/{name}").schema
-        stream = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", name)
-            .option("recursiveFileLookup", "true")
-            .parquet(folder)
-        )
+        path = f"{folder}/{table}.parquet"
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        if is_folder(spark, path):
+            stream = reader.parquet(path)
+        else:  # a stream watches folders, so a table in one file is picked by its name
+            stream = reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
         parts.append(as_wide(normalise_document(stream, KINDS[kind]), kind))
     docs = parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -94,11 +94,14 @@ class MatchedStore:
                 out[batch] = attempt
         return out
 
-    def _commit(self, batch: str, attempt: str) -> bool:
-        fs, path = _hadoop_fs(self.spark, f"{self.folder}/_log/{batch}__{attempt}")
-        if batch in self.committed():
-            return False
-        return bool(fs.createNewFile(path))
+    def _commit(self, attempts: dict[str, str]) -> list[str]:
+        """Record attempts in batch order; returns the batches that were not committed before."""
+        done, fresh = self.committed(), []
+        for batch in sorted(attempts):
+            fs, path = _hadoop_fs(self.spark, f"{self.folder}/_log/{batch}__{attempts[batch]}")
+            if batch not in done and fs.createNewFile(path):
+                fresh.append(batch)
+        return fresh
 
     # -- reading ------------------------------------------------------------------
 
@@ -159,9 +162,41 @@ class MatchedStore:
         )
         return attempt
 
+    def prepare_days(self, days: list[str], documents: DataFrame) -> dict[str, str]:
+        """Write the replacement rows of several days at once; returns each day's attempt.
+
+        `documents` holds wide rows with a text `day` (yyyy-MM-dd).  Every
+        shipment is matched once for each of `days` that touched it, from its
+        documents up to that day: the day becomes part of the join key.
+        """
+        token = new_token()
+        keyed = documents.filter(F.col("Shipment_ID").isNotNull())
+        touched = keyed.filter(F.col("day").isin(days)).select("Shipment_ID", F.col("day").alias("batch")).distinct()
+        known = keyed.join(touched, "Shipment_ID").filter(F.col("day") <= F.col("batch"))
+        known = known.withColumn("Shipment_ID", F.concat("batch", F.lit("|"), "Shipment_ID"))
+        unkeyed = documents.filter(F.col("Shipment_ID").isNull() & (F.col("kind") == "LR") & F.col("day").isin(days))
+        unkeyed = unkeyed.withColumn("Shipment_ID", F.concat("day", F.lit("!")))
+        rows = match_rows(known.drop("batch", "day").unionByName(unkeyed.drop("day"))).withColumns(
+            {
+                "batch": F.substring("Shipment_ID", 1, 10),
+                "Shipment_ID": F.when(F.substring("Shipment_ID", 11, 1) == "|", F.expr("substring(Shipment_ID, 12)")),
+                "marker": F.lit(False),
+            }
+        )
+        markers = touched.withColumn("marker", F.lit(True))
+        attempt = F.concat("batch", F.lit(f"-{token}"))
+        rows.unionByName(markers, allowMissingColumns=True).withColumn("attempt", attempt).repartition("attempt").write.mode(
+            "append"
+        ).partitionBy("attempt").parquet(f"{self.folder}/matched")
+        return {day: f"{day}-{token}" for day in days}
+
     def commit(self, batch: str, attempt: str) -> bool:
         """Make a prepared attempt the batch's result; False if the batch was already committed."""
-        return self._commit(batch, attempt)
+        return bool(self._commit({batch: attempt}))
+
+    def commit_days(self, attempts: dict[str, str]) -> list[str]:
+        """Commit the attempts of `prepare_days` in day order; returns the days committed."""
+        return self._commit(attempts)
 
     def apply_rows(self, batch: str, arrived: DataFrame, history: DataFrame) -> bool:
         """Prepare and commit one batch; returns False if it was already committed."""
