@@ -60,7 +60,7 @@ def letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return context, data, starts
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
     """Sample how many tables serve each dish when its customers sit down one after another.
 
     `pull` is the weight of a new table for the dish.  The first 32 customers
@@ -70,12 +70,12 @@ def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -
     tables = np.minimum(customers, 1).astype(np.float64)
     for seated in range(1, 32):
         some = np.flatnonzero(customers > seated)
-        chance = pull[some] / (pull[some] + seated - DISCOUNT * tables[some])
+        chance = pull[some] / (pull[some] + seated - discount * tables[some])
         tables[some] += random.random(len(some)) < chance
     seated = 32
     while (some := np.flatnonzero(customers > seated)).size:
         more = np.minimum(customers[some], 2 * seated) - seated
-        chance = pull[some] / (pull[some] + 1.4 * seated - DISCOUNT * tables[some])
+        chance = pull[some] / (pull[some] + 1.4 * seated - discount * tables[some])
         tables[some] += np.minimum(random.poisson(more * chance), more)
         seated *= 2
     return tables
@@ -88,14 +88,20 @@ class Spelling:
     `own` holds, for each level, the discounted share of a letter in a context,
     and `rest` what the context leaves to its parent.  `tables` counts the word
     restaurant's tables, and `known` is the share of new tables that serve a word
-    of the training texts.
+    of the training texts.  `discount` is the word restaurant's.
     """
 
     tables: float = 0.0
     known: float = 0.0
+    discount: float = DISCOUNT
     own: list[np.ndarray] = field(default_factory=list)
     rest: list[np.ndarray] = field(default_factory=list)
 
+    @property
+    def new(self) -> float:
+        """Weight of a new table for any word."""
+        return STRENGTH + self.discount * self.tables
+
     def letter(self, context: np.ndarray, byte: np.ndarray, levels: int = len(LEVELS)) -> np.ndarray:
         found = np.full(len(byte), 1 / 256)
         for bits, own, rest in list(zip(LEVELS, self.own, self.rest))[:levels]:
@@ -184,12 +190,18 @@ def _merge_counts(key: tuple, block: pa.Table) -> pa.Table:
         "size": pa.array([len(words)], pa.int32()),
         "counts": [counts.tobytes()],
         "n": [int(counts.sum())],
+        "once": [int((counts == 1).sum())],
+        "twice": [int((counts == 2).sum())],
     })
 
 
 def sample_spellings(counted: DataFrame, sweeps: int, kept: int, seed: int) -> list[Spelling]:
     """Run the Gibbs sweeps and return the letter restaurants of the last `kept` ones."""
-    spark, found = counted.sparkSession, [Spelling(tables=float(counted.agg(F.sum("size")).first()[0] or 0))]
+    spark = counted.sparkSession
+    size, once, twice = (float(x or 0) for x in counted.agg(F.sum("size"), F.sum("once"), F.sum("twice")).first())
+    # The usual estimate from the words seen once and twice.
+    discount = min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.05
+    found = [Spelling(tables=size, discount=discount)]
     for sweep in range(sweeps):
         shared = spark.sparkContext.broadcast(found[-1])
 
@@ -197,8 +209,8 @@ def sample_spellings(counted: DataFrame, sweeps: int, kept: int, seed: int) -> l
             last = shared.value
             for row in chain.from_iterable(b.to_pylist() for b in batches):
                 if words := split_words(row["words"], row["size"]):
-                    pull = (STRENGTH + DISCOUNT * last.tables) * last.words(words)
-                    tables = seat(np.frombuffer(row["counts"], np.int64), pull, np.random.default_rng([seed, sweep, row["shard"]]))
+                    pull = last.new * last.words(words)
+                    tables = seat(np.frombuffer(row["counts"], np.int64), pull, np.random.default_rng([seed, sweep, row["shard"]]), last.discount)
                     context, byte, starts = letters(words)
                     weights = np.repeat(tables, np.diff(np.append(starts, len(byte))))
                     keys, place = np.unique(context << 8 | byte, return_inverse=True)
@@ -210,7 +222,7 @@ def sample_spellings(counted: DataFrame, sweeps: int, kept: int, seed: int) -> l
         if not len(keys):
             return found
         new = seat_letters(keys[1:], counts[1:], found[-1], np.random.default_rng([seed, sweep]))
-        new.tables = float(counts[0])
+        new.tables, new.discount = float(counts[0]), discount
         found.append(new)
     return found[-kept:]
 
@@ -243,7 +255,7 @@ def score_documents(docs: DataFrame, held_out: Column, sweeps: int = 5, kept: in
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(count_blocks(docs, F.coalesce(held_out, F.lit(False)), shards), "text-blocks")
     asked = blocks.select("block", F.posexplode("asked").alias("shard", "one")).select("block", "shard", "one.*")
-    counted = asked.groupBy("shard").applyInArrow(_merge_counts, "shard int, words binary, size int, counts binary, n bigint")
+    counted = asked.groupBy("shard").applyInArrow(_merge_counts, "shard int, words binary, size int, counts binary, n bigint, once bigint, twice bigint")
     counted = materialize(counted, "word-counts")
     n, distinct = (int(x or 0) for x in counted.agg(F.sum("n"), F.sum("size")).first())
     models = spark.sparkContext.broadcast(_known_shares(counted, sample_spellings(counted, sweeps, kept, seed)))
@@ -258,10 +270,9 @@ def score_documents(docs: DataFrame, held_out: Column, sweeps: int = 5, kept: in
         words, counts = list(place), np.append(counts, np.zeros(len(place) - len(counts), np.int64))
         chance = np.zeros(len(words))
         for number, model in enumerate(models.value if words else ()):
-            new = STRENGTH + DISCOUNT * model.tables
-            pull = new * np.where(counts > 0, model.words(words), 1 - model.known)
-            tables = seat(counts, pull, np.random.default_rng([seed, number, row["shard"]]))
-            chance += (counts - DISCOUNT * tables + pull) / (n + STRENGTH) / len(models.value)
+            pull = model.new * np.where(counts > 0, model.words(words), 1 - model.known)
+            tables = seat(counts, pull, np.random.default_rng([seed, number, row["shard"]]), model.discount)
+            chance += (counts - model.discount * tables + pull) / (n + STRENGTH) / len(models.value)
         logs = np.log10(chance).astype(np.float32)
         picks = [np.fromiter(map(place.__getitem__, a), np.int64, len(a)) for a in asks]
         columns = [wanted["block"], wanted["shard"], pa.array([counts[p].tobytes() for p in picks], pa.binary()), pa.array([logs[p].tobytes() for p in picks], pa.binary())]
