@@ -54,3 +54,18 @@ def test_daily_upsert_is_idempotent_and_resumable(spark, data_dir):
     assert upsert_daily(store, staged) == days[len(half):]
     assert upsert_daily(store, staged) == []
     assert compare(store.current().collect(), _batch_match(spark, folder)) is None
+
+
+def test_stream_reads_folder_tables_and_resumes(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    root = f"{shared_work_folder(spark)}/test-folders-{new_token()}"
+    for table in ("lorry_receipts", "delivery_proofs", "freight_invoices"):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(3).write.parquet(f"{root}/in/{table}.parquet")
+    store = MatchedStore(spark, f"{root}/store")
+    stream_documents(spark, f"{root}/in", store, f"{root}/checkpoint", max_files=2).awaitTermination()
+    assert compare(store.current().collect(), _batch_match(spark, folder)) is None
+    # Proofs that arrive after a stop are taken from the same checkpoint on.
+    late = spark.read.parquet(f"{folder}/delivery_proofs.parquet").limit(5)
+    late.write.mode("append").parquet(f"{root}/in/delivery_proofs.parquet")
+    stream_documents(spark, f"{root}/in", store, f"{root}/checkpoint").awaitTermination()
+    assert compare(store.current().collect(), _batch_match(spark, f"{root}/in")) is None
