@@ -97,6 +97,18 @@ class Spelling:
     own: list[np.ndarray] = field(default_factory=list)
     rest: list[np.ndarray] = field(default_factory=list)
 
+    def __getstate__(self) -> dict:
+        """Few letters follow each context, so tables travel without their zeros."""
+        return self.__dict__ | {"own": [(len(t), np.flatnonzero(t), t[t != 0]) for t in self.own]}
+
+    def __setstate__(self, state: dict) -> None:
+        own = []
+        for contexts, places, values in state["own"]:
+            table = np.zeros((contexts, 256), np.float32)
+            table.ravel()[places] = values
+            own.append(table)
+        self.__dict__.update(state | {"own": own})
+
     @property
     def new(self) -> float:
         """Weight of a new table for any word."""

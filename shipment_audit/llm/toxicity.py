@@ -70,14 +70,15 @@ def fit(
     if not 0 < y.sum() < len(y):
         share = (y.sum() + 1) / (len(y) + 2)
         return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), float(np.log(share / (1 - share))))
-    hits, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    bad = np.bincount(hits[y[owner]], minlength=1 << SLOT_BITS)
-    good = np.bincount(hits, minlength=1 << SLOT_BITS) - bad
+    bad, good = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
+    for row, toxic_row in zip(rows, y):
+        (bad if toxic_row else good)[row] += 1
     ratio = np.log((bad + 1) / (y.sum() + 2)) - np.log((good + 1) / ((~y).sum() + 2))
     telling = (bad + good >= least_texts) & (np.abs(ratio) >= least_ratio)
-    kept = telling[hits]
-    used, columns = np.unique(hits[kept], return_inverse=True)
-    owner, scaled = owner[kept], ratio[hits[kept]]
+    rows = [row[telling[row]] for row in rows]
+    hits, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    used, columns = np.unique(hits, return_inverse=True)
+    scaled = ratio[hits]
     share = np.where(y, 0.5 / y.sum(), 0.5 / (~y).sum())
     w, b = np.zeros(len(used)), 0.0
     mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
