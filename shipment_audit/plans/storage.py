@@ -14,7 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Set while an intermediate table is written: shuffle files go when the write ends, and
+#: Python workers get a few megabytes at a time instead of ten thousand rows of any length.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def shared_work_folder(spark: SparkSession) -> str:
@@ -45,12 +50,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_work_folder(spark)}/{name}-{new_token()}"
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
+    for name, value in WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         df.write.mode("errorifexists").parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.parquet(path)
 
 
