@@ -6,6 +6,7 @@ from shipment_audit.functions.columns import (
     lane,
     missing_as_zero,
     nan_to_null,
+    own_key_if_missing,
     parse_document_time,
     python_round_text,
     rounded_like_python,
@@ -20,6 +21,7 @@ __all__ = [
     "lane",
     "missing_as_zero",
     "nan_to_null",
+    "own_key_if_missing",
     "parse_document_time",
     "python_round_text",
     "rounded_like_python",

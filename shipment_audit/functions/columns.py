@@ -37,10 +37,16 @@ def floor_at_zero(c) -> Column:
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
-def clamp(c, low: float, high: float) -> Column:
+def clamp(c, low: float | Column, high: float | Column) -> Column:
     """Clamp to [low, high] keeping nulls (unlike `least`/`greatest`)."""
     c = _col(c)
-    return F.when(c < low, F.lit(float(low))).when(c > high, F.lit(float(high))).otherwise(c)
+    low, high = (x if isinstance(x, Column) else F.lit(float(x)) for x in (low, high))
+    return F.when(c < low, low).when(c > high, high).otherwise(c)
+
+
+def own_key_if_missing(key, *columns) -> Column:
+    """A text join key; rows without one get a key that matches nothing and spreads them over all tasks."""
+    return F.coalesce(_col(key), F.concat(F.lit("\0"), F.xxhash64(*columns).cast("string")))
 
 
 def lane(origin="Origin", destination="Destination") -> Column:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
-from shipment_audit.operators import clean, fraud, insights, validate, views
+from shipment_audit.operators import clean, fraud, insights, payables, validate, views
+from shipment_audit.plans import partners
 from shipment_audit.plans.scoring import ScoredBatch, measure, prepare, score_shipments as _score
+from shipment_audit.plans.storage import publish_tables, shared_work_folder
 from shipment_audit.settings import DEFAULT_SETTINGS, AuditSettings
 from shipment_audit.sources import read_documents
 from shipment_audit.sources.documents import UPLOADS_TABLE
-from shipment_audit.sources.uploads import parse_uploads, read_csv_uploads
+from shipment_audit.sources.uploads import acceptance_report, parse_uploads, quarantined_lines, read_csv_uploads
 
 IDS = schemas.ROW_IDS
 
@@ -65,6 +67,37 @@ def quarantined_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_uploads(_uploads(spark, folder)).quarantine
 
 
+def upload_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every uploaded file lost on loading."""
+    return acceptance_report(_uploads(spark, folder))
+
+
+def reconcile_partner_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every partner's uploads as a batch of its own; publish the rows and the quarantined lines."""
+    uploads = spark.read.parquet(f"{folder}/partner_uploads.parquet")
+    scored = partners.score_partners(uploads, spark.read.parquet(f"{folder}/header_mappings.parquet"))
+    tables = {"scored": scored, "quarantine": quarantined_lines(uploads, partners.FILE)}
+    return spark.read.parquet(f"{publish_tables(tables, f'{shared_work_folder(spark)}/partners')}/scored")
+
+
+# --- payables ----------------------------------------------------------------
+
+
+def settle_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment decision of every distinct invoice."""
+    return payables.settle_invoices(read_documents(spark, folder, keep_arrival=True))
+
+
+def disputed_invoice_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Open payables in dispute on the day of the latest booking, per vendor and days overdue."""
+    return payables.disputed_ageing(spark.read.parquet(f"{folder}/invoice_payables.parquet"), settle_invoices(spark, folder))
+
+
+def unmatched_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery proofs and invoices that no receipt matches."""
+    return payables.unmatched_documents(read_documents(spark, folder))
+
+
 # --- matching and measures -------------------------------------------------
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -237,6 +237,43 @@ def exact_quantiles(
     return out
 
 
+def quantiles_by_group(df: DataFrame, group: str, columns: list[str], probabilities: list[float], steps: int = 256) -> DataFrame:
+    """Exact linear-interpolated quantiles of every group, nulls ignored.
+
+    Returns one row per group, with an array `<column>_quantiles` for each
+    column.  Values are first counted in buckets, `steps` for each factor of e,
+    so a group of any size has a few thousand of them; only the buckets that
+    hold a wanted rank are then sorted, each by itself.
+    """
+    entries = F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in columns)))
+    values = df.select(group, entries.alias("e")).select(group, "e.*").where("value is not null")
+    size = F.signum("value") * F.log1p(F.abs("value"))
+    counts = values.groupBy(group, "measure", "value").agg(F.count("*").alias("n")).withColumn("bucket", F.floor(size * steps))
+
+    series = Window.partitionBy(group, "measure")
+    buckets = counts.groupBy(group, "measure", "bucket").agg(F.sum("n").alias("held"))
+    buckets = buckets.withColumns({"rows": F.sum("held").over(series), "upto": F.sum("held").over(series.orderBy("bucket"))})
+    ranks = [(F.floor(_position(F.col("rows"), p)), p) for p in probabilities]
+    holds = F.lit(False)
+    for rank, _ in ranks:
+        holds = holds | ((rank < F.col("upto")) & (rank + 1 >= F.col("upto") - F.col("held")))
+    wanted = buckets.where(holds).select(group, "measure", "bucket", "rows", (F.col("upto") - F.col("held")).alias("before"))
+
+    inner = Window.partitionBy(group, "measure", "bucket").orderBy("value")
+    placed = counts.join(wanted, [group, "measure", "bucket"]).withColumn("upto", F.col("before") + F.sum("n").over(inner))
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("value")))
+
+    found = []
+    for rank, p in ranks:
+        low, high = at(rank), at(F.least(rank + 1, F.col("rows") - 1))
+        part = F.max(_position(F.col("rows"), p) - rank)
+        found.append(F.when(part >= 0.5, high - (high - low) * (1 - part)).otherwise(low + (high - low) * part))
+    quantiles = placed.groupBy(group, "measure").agg(F.array(*found).alias("q"))
+    return quantiles.groupBy(group).agg(*(F.max(F.when(F.col("measure") == c, F.col("q"))).alias(f"{c}_quantiles") for c in columns))
+
+
 def approximate_quantiles(
     df: DataFrame, columns: list[str], probabilities: list[float], rank_error: float = 0.01
 ) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
 from shipment_audit.functions import (
     missing_as_zero,
+    own_key_if_missing,
     parse_document_time,
     whole_days_between,
 )
@@ -17,7 +20,7 @@ _POD_KEY = "_pod_shipment"
 _INV_KEY = "_inv_shipment"
 
 
-def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame) -> DataFrame:
+def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Receipts left-joined to proofs, then to invoices, on the exact shipment key.
 
     Every receipt row survives; duplicate keys multiply rows and nothing is
@@ -26,20 +29,21 @@ def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame) -> DataFr
     drop out.  Both joins use the same key, so the receipts are shuffled once.
     Because of that, Spark splits a frequent key only with
     `spark.sql.adaptive.forceOptimizeSkewedJoin` set to true.
+
+    Columns named in `within` (such as a sender) must be equal too, and come first in the result.
     """
     pod_side = pod.select(
-        F.col(schemas.KEY).alias(_POD_KEY), *schemas.names(schemas.POD_COLUMNS)[1:]
+        F.col(schemas.KEY).alias(_POD_KEY), *schemas.names(schemas.POD_COLUMNS)[1:], *(F.col(c).alias(f"_pod_{c}") for c in within)
     )
     inv_side = invoice.select(
-        F.col(schemas.KEY).alias(_INV_KEY), *schemas.names(schemas.INVOICE_COLUMNS)[1:]
+        F.col(schemas.KEY).alias(_INV_KEY), *schemas.names(schemas.INVOICE_COLUMNS)[1:], *(F.col(c).alias(f"_inv_{c}") for c in within)
     )
     names = schemas.names(schemas.LR_COLUMNS)
-    unmatched = F.concat(F.lit("\0"), F.xxhash64(*names).cast("string"))
-    receipts = lr.select(*names, F.coalesce(F.col(schemas.KEY), unmatched).alias(_LR_KEY))
-    joined = receipts.join(pod_side, receipts[_LR_KEY] == pod_side[_POD_KEY], "left").join(
-        inv_side, receipts[_LR_KEY] == inv_side[_INV_KEY], "left"
-    )
-    return joined.select(*schemas.MATCHED_COLUMNS)
+    receipts = lr.select(*within, *names, own_key_if_missing(schemas.KEY, *names).alias(_LR_KEY))
+    same_pod = [F.col(_LR_KEY) == F.col(_POD_KEY), *(F.col(c) == F.col(f"_pod_{c}") for c in within)]
+    same_invoice = [F.col(_LR_KEY) == F.col(_INV_KEY), *(F.col(c) == F.col(f"_inv_{c}") for c in within)]
+    joined = receipts.join(pod_side, same_pod, "left").join(inv_side, same_invoice, "left")
+    return joined.select(*within, *schemas.MATCHED_COLUMNS)
 
 
 def quantity_difference() -> F.Column:
