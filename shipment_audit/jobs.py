@@ -51,20 +51,25 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_uploads(spark, f"{folder}/{UPLOADS_TABLE}.parquet")
 
 
+def _published(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
+    """Publish tables together in the shared work folder and read back the one called `name`."""
+    return spark.read.parquet(f"{publish_tables(tables, f'{shared_work_folder(spark)}/{name}')}/{name}")
+
+
 def load_lorry_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_uploads(_uploads(spark, folder)).lr
+    return _published(spark, "lorry_receipts", lorry_receipts=parse_uploads(_uploads(spark, folder)).lr)
 
 
 def load_delivery_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_uploads(_uploads(spark, folder)).pod
+    return _published(spark, "delivery_proofs", delivery_proofs=parse_uploads(_uploads(spark, folder)).pod)
 
 
 def load_freight_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_uploads(_uploads(spark, folder)).invoice
+    return _published(spark, "freight_invoices", freight_invoices=parse_uploads(_uploads(spark, folder)).invoice)
 
 
 def quarantined_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_uploads(_uploads(spark, folder)).quarantine
+    return _published(spark, "quarantine", quarantine=parse_uploads(_uploads(spark, folder)).quarantine)
 
 
 def upload_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +214,15 @@ def strip_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder)
+    """Publish the scored table next to its validation and outlier summaries."""
+    batch = scored_batch(spark, folder)
+    return _published(
+        spark,
+        "scored",
+        scored=batch.scored,
+        validation_summary=validate.validation_summary(batch.measured),
+        outlier_summary=clean.outlier_summary(batch.filled, batch.fences),
+    )
 
 
 def risk_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +271,7 @@ def repeat_missing_pod(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.fraud_flags(_scored(spark, folder))
+    return _published(spark, "fraud_flags", fraud_flags=fraud.fraud_flags(_scored(spark, folder)))
 
 
 def repeated_invoice_patterns(spark: SparkSession, folder: str) -> DataFrame:
