@@ -3,22 +3,26 @@
 Every source gets a word target from its weight.  A source's texts are first
 copied as often as its target holds the whole source; the rest of the target
 is filled by Pareto order sampling: texts are ranked by the odds of a random
-number divided by the odds of their inclusion probability, and the first ones
-are taken.
+number divided by the odds of their inclusion probability, and taken in this
+order.  A text that is larger than what is left of the target is passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipment_audit.llm.words import count_words, single_spaced
 from shipment_audit.plans.storage import materialize
 
-#: Ranks are summed in this many steps, so a source's cut is exact to about a 65,536th of its words.
-STEPS = 1 << 16
+#: Ranks have 40 bits from the draw; 22 more keep repeated rows apart.
+DRAW_BITS, ROW_BITS = 40, 22
+#: Ranks are summed in steps of about an 8,192nd of their distance from where the ranking goes on.
+STEP_BITS = 14
+STRETCHES = "array<struct<start: bigint, stop: bigint, most: double>>"
 
 
 def source_targets(sized: DataFrame, weights: Sequence[int], most_copies: int) -> DataFrame:
@@ -43,51 +47,104 @@ def source_targets(sized: DataFrame, weights: Sequence[int], most_copies: int) -
     return shares.select("source", "source_size", "powered", target.alias("target"))
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_copies: int = 3, seed: int = 0) -> DataFrame:
-    """How often the mix takes each text, one row for each input row.
+def _follow(fill: Column, step: Column) -> Column:
+    """One step of the ranking: take it whole, pass over it, or halt at it if only some of its texts fit."""
 
-    Returns doc_id, source, size (words), source_size and target (words, of
-    the text's source) and copies.
+    def state(room=fill.room, start=fill.start, most=fill.most, taken=fill.taken, halt=fill.halt) -> Column:
+        return F.struct(room.alias("room"), start.alias("start"), most.alias("most"), taken.alias("taken"), halt.alias("halt"))
 
-    Inclusion probabilities grow with the square root of a text's size, so long
-    texts are settled early and short ones close the gap.  One further text of
-    each source, whose size fits best, makes up for what the cut has left.
-    Random numbers come from a hash of doc_id and `seed`: reruns agree.
+    closed = F.concat(fill.taken, F.array(F.struct(fill.start.alias("start"), step.step.alias("stop"), fill.most.alias("most"))))
+    return (
+        F.when(fill.halt.isNotNull() | (step.least > fill.most), fill)
+        .when(step.words <= fill.room, state(room=fill.room - step.words))
+        .when(step.least > fill.room, state(start=step.step, most=fill.room, taken=closed))
+        # A single rank cannot be divided.
+        .when(step.width == 1, state(start=step.step + 1, most=fill.room, taken=closed))
+        .otherwise(state(halt=step.step))
+    )
 
-    Empty and null texts have size 0; a source without words has target 0, and
-    repeated rows are drawn alike.
+
+def fill_targets(drawn: DataFrame) -> DataFrame:
+    """What each source takes from its ranking: `mixed` (the source), `room` (words left open) and `taken`.
+
+    `drawn` has source, size, rank and wanted (words to fill).  `taken` lists
+    stretches of the ranking: of the ranks from `start` to before `stop`, all
+    texts of at most `most` words are taken.
+
+    Each round sums the texts that still fit in steps and follows these down the
+    ranking.  Where only some texts of a step fit, the next round goes on from
+    there in finer steps.  It ends when no text is left that fits.
     """
-    sized = docs.select("doc_id", "source", count_words(single_spaced(F.col("text"))).alias("size"), F.monotonically_increasing_id().alias("row"))
-    sized = materialize(sized, "text-sizes")
+    ranked = drawn.where("rank is not null")
+    state = ranked.groupBy(F.col("source").alias("mixed")).agg(F.first("wanted").alias("room"))
+    state = materialize(state.select("mixed", "room", F.lit(0).cast("bigint").alias("place"), F.array().cast(STRETCHES).alias("taken")), "mix-rounds")
+    ended = []
+    while not state.isEmpty():
+        fitting = ranked.join(state.select("mixed", "room", "place"), F.col("source").eqNullSafe(F.col("mixed")))
+        fitting = fitting.where("rank >= place and size <= room").withColumn("away", F.col("rank") - F.col("place"))
+        fitting = fitting.withColumn("width", F.expr(f"shiftleft(1L, greatest(length(bin(away)) - {STEP_BITS}, 0))"))
+        step = (F.col("rank") - F.col("away") % F.col("width")).alias("step")
+        steps = fitting.groupBy("mixed", step, "width").agg(F.sum("size").alias("words"), F.min("size").alias("least"))
+        listed = steps.groupBy(F.col("mixed").alias("listed")).agg(F.sort_array(F.collect_list(F.struct("step", "width", "words", "least"))).alias("steps"))
+        begin = F.struct("room", F.col("place").alias("start"), F.col("room").alias("most"), "taken", F.lit(None).cast("bigint").alias("halt"))
+        followed = state.join(listed, F.col("mixed").eqNullSafe(F.col("listed"))).select("mixed", F.aggregate("steps", begin, _follow).alias("fill"))
+        last = F.struct(F.col("fill.start").alias("start"), F.coalesce("fill.halt", F.lit((1 << 63) - 1)).alias("stop"), F.col("fill.most").alias("most"))
+        after = materialize(followed.select("mixed", "fill.room", F.col("fill.halt").alias("place"), F.concat("fill.taken", F.array(last)).alias("taken")), "mix-rounds")
+        # Sources without a text that fits have no steps and end as they are.
+        ended += [state.join(after.select(F.col("mixed").alias("listed")), F.col("mixed").eqNullSafe(F.col("listed")), "left_anti"), after.where("place is null")]
+        state = after.where("place is not null")
+    return reduce(DataFrame.union, ended, state).select("mixed", "room", "taken")
+
+
+def _copies(rows: DataFrame, weights: Sequence[int], most_copies: int, seed: int) -> DataFrame:
+    """`mix_documents` for rows with a unique number `row`, which it returns as well."""
+    draw = F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
+    sized = materialize(rows.select("row", "doc_id", "source", count_words(single_spaced(F.col("text"))).alias("size"), draw), "text-sizes")
     targets = materialize(source_targets(sized, weights, most_copies), "source-targets").withColumnRenamed("source", "mixed")
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("mixed"))).drop("mixed")
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(rate + 1e-9)
     chance = F.least(F.col("part") * F.sqrt("size") * F.col("source_size") / F.col("powered"), F.lit(0.999))
-    random = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    random = (F.pmod("draw", F.lit(1 << DRAW_BITS)) + 0.5) / (1 << DRAW_BITS)
     odds = random / (1 - random) * (1 - F.col("chance")) / F.col("chance")
+    rank = F.floor(odds / (1 + odds) * (1 << DRAW_BITS)) * (1 << ROW_BITS) + F.pmod(F.xxhash64("row"), F.lit(1 << ROW_BITS))
     drawn = (
         joined.withColumn("whole", whole)
         .withColumn("part", F.greatest(rate - whole, F.lit(0.0)))
+        .withColumn("wanted", F.col("part") * F.col("source_size"))
         .withColumn("chance", F.when((F.col("size") > 0) & (F.col("part") > 0), chance))
-        .withColumn("step", F.floor(odds / (1 + odds) * STEPS).cast("int"))
-        .drop("chance", "powered")
-    )
-    steps = drawn.where("step is not null").groupBy("source", "step").agg(F.sum("size").alias("words"), F.first(F.col("part") * F.col("source_size")).alias("wanted"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
-    cuts = steps.withColumn("upto", upto).groupBy("source").agg(
-        F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("step"))).alias("cut"),
-        (F.first("wanted") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0))).alias("gap"),
+        .withColumn("rank", rank)
+        .drop("chance", "part", "powered", "draw")
     )
-    cuts = cuts.select(F.col("source").alias("mixed"), F.coalesce("cut", F.lit(-1)).alias("cut"), "gap")
-    cut = materialize(drawn.join(cuts, F.col("source").eqNullSafe(F.col("mixed")), "left").drop("mixed"), "text-draws")
+    drawn = materialize(drawn, "text-draws")
+    within = F.exists("taken", lambda t: (F.col("rank") >= t.start) & (F.col("rank") < t.stop) & (F.col("size") <= t.most))
+    filled = drawn.join(fill_targets(drawn), F.col("source").eqNullSafe(F.col("mixed")), "left")
+    filled = filled.withColumn("drawn", F.coalesce(within, F.lit(False))).drop("mixed", "taken")
 
-    misfit = F.abs(F.col("size") - F.col("gap"))
-    closing = cut.where((F.col("step") > F.col("cut")) & (misfit < F.col("gap"))).groupBy("source").agg(F.min(F.struct(misfit, "step", "row")).row.alias("row"))
+    misfit = F.abs(F.col("size") - F.col("room"))
+    closing = filled.where(~F.col("drawn") & F.col("rank").isNotNull() & (misfit < F.col("room"))).groupBy("source").agg(F.min(F.struct(misfit, "rank", "row")).row.alias("row"))
     closing = closing.select("row", F.lit(1).alias("closes"))
-    taken = F.col("whole") + F.when(F.col("step") <= F.col("cut"), 1).otherwise(0) + F.coalesce("closes", F.lit(0))
-    return cut.join(closing, "row", "left").select("doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+    taken = F.col("whole") + F.col("drawn").cast("int") + F.coalesce("closes", F.lit(0))
+    return filled.join(closing, "row", "left").select("row", "doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+
+
+def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_copies: int = 3, seed: int = 0) -> DataFrame:
+    """How often the mix takes each text, one row for each input row.
+
+    Returns doc_id, source, size (words), source_size and target (words, of
+    the text's source) and copies.
+
+    Inclusion probabilities grow with the square root of a text's size, so long
+    texts are settled early and short ones close the gap.  When no text fits any
+    more, one further text of each source is taken if that brings the source
+    closer to its target.  Random numbers come from a hash of doc_id, text and
+    `seed`: reruns agree.
+
+    Empty and null texts have size 0; a source without words has target 0, and
+    repeated rows are drawn one by one.
+    """
+    return _copies(docs.withColumn("row", F.monotonically_increasing_id()), weights, most_copies, seed).drop("row")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -80,6 +80,19 @@ def test_mix_meets_its_targets(docs, texts):
     assert sorted(rows) == sorted(mixing.mix_documents(docs.repartition(5)).collect())
 
 
+def test_mix_passes_over_texts_that_do_not_fit(spark):
+    # Made-up sources: one very long text among short ones, and rows that repeat one text.
+    rows = [(0, "w " * 20_000, "a")] + [(i, "w " * 300, "a") for i in range(1, 201)]
+    rows += [(1000, "w " * 50, "b")] * 400 + [(i, "w " * 100, "c") for i in range(2000, 2100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for seed in range(3):
+        mix = mixing.mix_documents(docs, weights=(1, 2, 12), seed=seed).collect()
+        assert len(mix) == len(rows)
+        for source, size in (("a", 300), ("b", 50), ("c", 100)):
+            own = [r for r in mix if r.source == source]
+            assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= size
+
+
 def test_language_model(docs, texts):
     tokens = [pitman_yor.words_of(t) for t in texts]
     known = Counter(w for i, t in enumerate(tokens) if i % 4 for w in t)
