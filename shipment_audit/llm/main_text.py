@@ -5,12 +5,14 @@ the same tag and class are one branch of the site's tree.  A branch whose
 texts and layout recur from page to page is part of the site's frame; one whose
 texts and layout vary holds content.  Branches of low importance are removed
 from each page, and so are elements whose tag or class says what they are.
+A class never removes the page's article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -24,8 +26,8 @@ from shipment_audit.plans.storage import materialize
 RAW = "script style noscript template iframe object svg math textarea select canvas audio video title head".split()
 #: Elements around a page's main text.
 FRAME = "nav footer aside form menu dialog button".split()
-#: Words in a class, id or role that name parts around the main text.
-FRAME_WORDS = set(
+#: Classes, ids and roles of parts around the main text; `has-sidebar` or `category-social` is none.
+FRAME_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
     " footer sidebar complementary contentinfo cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup"
     " share sharing social related recommended comment comments reply replies disqus pagination pager toolbar widget search login".split()
@@ -50,23 +52,51 @@ CLOSED_BY = {
 
 TAGS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open element: its branch of the site's tree, and whether it belongs to the frame or the article."""
+    """An open element: its branch of the site's tree, and whether it belongs to the frame or the article.
 
-    __slots__ = ("tag", "branch", "frame", "article", "children")
+    `frame` follows from tags; `named` says that the element's own names count it to the frame.
+    """
+
+    __slots__ = ("tag", "branch", "frame", "named", "marked", "article", "children")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)} if attributes else {}
-        words = {w for value in named.values() for w in WORDS.findall(value)}
+        names = {w for value in named.values() for w in value.split()}
         inside = parent is not None and parent.article
         self.tag, self.children = tag, []
         self.branch = f"{parent.branch if parent else ''}/{tag}" + (f".{named['class']}" if named.get("class") else "")
-        own_frame = tag in FRAME or tag not in ("html", "body", "main") and bool(words & FRAME_WORDS) or not inside and (tag == "header" or "header" in words)
-        self.frame = own_frame or parent is not None and parent.frame
-        self.article = inside or not self.frame and (tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articlebody")
+        self.frame = tag in FRAME or not inside and tag == "header" or parent is not None and parent.frame
+        self.marked = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articlebody"
+        self.named = not self.marked and tag not in ("html", "body") and (bool(names & FRAME_NAMES) or not inside and "header" in names)
+        self.article = inside or not self.frame and self.marked
+
+
+def spare_article(blocks: list[dict]) -> None:
+    """Let no name remove the page's article: elements around it are no longer `named`.
+
+    The article is the longest marked one, if it is longer than all text outside
+    named elements.  A page without marks that has no text outside them keeps all.
+    """
+    outside, sizes, around = 0, Counter(), {}
+    for block in blocks:
+        inside = block["inside"]
+        if not any(e.named for e in inside):
+            outside += len(block["text"])
+        for i, element in enumerate(inside):
+            if element.marked:
+                sizes[element] += len(block["text"])
+                around[element] = inside[:i]
+    # <main> may hold more than the article, so it only counts without one.
+    longest = max(sizes, key=lambda e: (e.tag != "main", sizes[e]), default=None)
+    if longest and sizes[longest] > outside:
+        spared = around[longest]
+    else:
+        spared = [] if outside or longest else [e for block in blocks for e in block["inside"]]
+    for element in spared:
+        element.named = False
 
 
 def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
@@ -86,7 +116,7 @@ def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
             around = [e for e in open_[1:] if e.tag in BLOCKS]
             article = [i for i, e in enumerate(around) if e.article]
             plain = bool(article) and not any(e.tag in ("div", "section", "ul", "ol", "table") for e in around[article[0] + 1 :])
-            blocks.append({"text": text, "branches": list(dict.fromkeys(e.branch for e in around)), "fixed": plain, "article": bool(article)})
+            blocks.append({"text": text, "branches": list(dict.fromkeys(e.branch for e in around)), "fixed": plain, "article": bool(article), "inside": open_[1:]})
 
     def close(depth: int) -> None:
         while len(open_) > depth:
@@ -124,6 +154,9 @@ def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
     pieces.append(page[end:])
     close_block()
     close(1)
+    if any(e.named for b in blocks for e in b["inside"]):
+        spare_article(blocks)
+        blocks = [b for b in blocks if not any(e.named for e in b["inside"])]
     if any(b["article"] for b in blocks):
         blocks = [b for b in blocks if b["article"]]
     return blocks, layouts

@@ -99,3 +99,21 @@ def test_site_tree_removes_what_recurs(spark):
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert all(found[i] == f"Story {i} begins & goes on.\nIt ends here {i}." for i in range(8))
     assert (found[90], found[91], found[92]) == ("", "", "A\nB")
+
+
+def test_names_never_remove_the_article():
+    def text(page):
+        return [b["text"] for b in main_text.read_page(page)[0]]
+
+    # Made-up pages.
+    for page in (
+        '<div class="site has-sidebar"><p>Story</p></div>',
+        '<div class="entry-content no-sidebar"><p>Story</p></div>',
+        '<article class="post category-social"><p>Story</p></article>',
+        '<article class="social"><p>Story</p></article>',
+        '<div class="widget"><article><p>Story</p></article></div><p>ad</p>',
+        '<main><div class="widget"><article><p>Story</p></article></div><div class="ad">Buy</div></main>',
+        '<div id="widget"><p>Story</p></div>',
+        '<div><p>Story</p></div><div class="comments"><article>Nice</article></div>',
+    ):
+        assert text(page) == ["Story"], page
