@@ -175,7 +175,9 @@ def _parse(batch: pa.RecordBatch) -> pa.RecordBatch:
         own |= {(x["branch"], "layout", xxhash.xxh3_64_intdigest(x["layout"]) >> 1) for x in layouts if x["branch"] in judged}
         features.append([dict(zip(("branch", "kind", "feature"), f)) for f in own])
     texts = [[{k: b[k] for k in ("text", "branches", "fixed")} for b in blocks] for blocks, _ in found]
-    return pa.record_batch([batch.column("page"), pa.array(texts, BLOCK_TYPE), pa.array(features, FEATURE_TYPE)], ["page", "blocks", "features"])
+    digests = [xxhash.xxh3_128_digest("\n".join(b["text"] for b in blocks)) for blocks, _ in found]
+    columns = [batch.column("page"), pa.array(texts, BLOCK_TYPE), pa.array(features, FEATURE_TYPE), pa.array(digests, pa.binary())]
+    return pa.record_batch(columns, ["page", "blocks", "features", "digest"])
 
 
 def host_of(url: Column) -> Column:
@@ -191,9 +193,11 @@ def low_branches(pages: DataFrame, least: float = 0.3) -> DataFrame:
     one minus the mean of a branch's texts is the importance of its content.
     The entropy of its layouts is the importance of its presentation, which
     counts for more the more layouts there are.  Branches on fewer than 5
-    pages are not judged.
+    pages are not judged.  Pages of a host with the same texts count as one, as
+    an article under several URLs is not part of the frame.
     """
-    rows = pages.select("host", F.explode("features").alias("f")).select("host", "f.*")
+    different = pages.select("host", "digest", "features").dropDuplicates(["host", "digest"])
+    rows = different.select("host", F.explode("features").alias("f")).select("host", "f.*")
     spread = rows.groupBy("host", "branch", "kind", "feature").agg(F.count("*").alias("k"))
     layout, text = F.col("kind") == "layout", F.col("kind") == "text"
     sites = spread.groupBy("host", "branch").agg(
@@ -220,9 +224,9 @@ def extract_main_text(pages: DataFrame, page: str = "page_id") -> DataFrame:
     named = pages.select(F.struct(F.col(page).alias("id"), "url").alias("page"), "html")
     blocks = "array<struct<text: string, branches: array<string>, fixed: boolean>>"
     features = "array<struct<branch: string, kind: string, feature: bigint>>"
-    parsed = map_texts(named, _parse, f"page struct<id: {kind}, url: string>, blocks {blocks}, features {features}", "html")
+    parsed = map_texts(named, _parse, f"page struct<id: {kind}, url: string>, blocks {blocks}, features {features}, digest binary", "html")
     parsed = materialize(parsed.withColumn("host", host_of(F.col("page.url"))), "parsed-pages")
     low = low_branches(parsed.where("host is not null")).groupBy("host").agg(F.collect_set("branch").alias("low"))
-    judged = parsed.drop("features").join(materialize(low, "site-frames"), "host", "left")
+    judged = parsed.drop("features", "digest").join(materialize(low, "site-frames"), "host", "left")
     stays = F.filter("blocks", lambda b: b.fixed | ~F.coalesce(F.arrays_overlap(b.branches, F.col("low")), F.lit(False)))
     return judged.select(F.col("page.id").alias(page), "page.url", F.array_join(F.transform(stays, lambda b: b.text), "\n").alias("text"))

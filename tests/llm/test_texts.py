@@ -117,3 +117,11 @@ def test_names_never_remove_the_article():
         '<div><p>Story</p></div><div class="comments"><article>Nice</article></div>',
     ):
         assert text(page) == ["Story"], page
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up copies of one article under several URLs.
+    pages = ["<div><p>Story</p><p>It ends.</p></div>", "<article><div><p>Story</p></div><ul><li>It ends.</li></ul></article>"]
+    rows = [(i, f"https://host{i % 2}.example.com/?v={i}", pages[i % 2]) for i in range(16)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert [r.text for r in found] == ["Story\nIt ends."] * 16
