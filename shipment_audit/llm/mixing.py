@@ -147,11 +147,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_copi
     return _copies(docs.withColumn("row", F.monotonically_increasing_id()), weights, most_copies, seed).drop("row")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as `mix_documents` takes it.
-
-    Rows that share a doc_id are taken equally often.
-    """
-    copies = mix_documents(docs, **options).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("times")).where("times > 0")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed")))
-    return joined.withColumn("mixed", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*(docs[c] for c in docs.columns))
+def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_copies: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: the rows of `docs`, each as often as `mix_documents` takes it."""
+    # Written first: row numbers change when a table is computed again.
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    copies = _copies(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, most_copies, seed)
+    joined = rows.join(copies.where("copies > 0").select("row", "copies"), "row")
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
