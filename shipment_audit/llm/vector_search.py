@@ -21,6 +21,8 @@ from shipment_audit.plans.storage import materialize
 
 PIVOTS = 64
 SHARD_VECTORS = 4096
+#: Queries that visit one shard are dealt into blocks of about this many.
+BLOCK_QUERIES = 4096
 RING_VECTORS = 256
 
 
@@ -79,6 +81,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     vectors are dealt into shards of about `SHARD_VECTORS`, so copies of one
     vector do not gather.  Queries first visit one shard of their own pivot,
     which gives them a score to beat, and then only pivots that may beat it.
+    Where many queries visit a shard, its vectors are repeated for each block of
+    `BLOCK_QUERIES`, so no task holds all queries.
     """
     share_package(vectors.sparkSession)
     whole = "vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
@@ -145,7 +149,12 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
 
     def answers(queries: DataFrame, first: bool) -> DataFrame:
         sent = queries.mapInArrow(visits(first), "vec_id bigint, vector array<double>, least double, pivot int, shard int, distance double")
-        return sent.groupBy("pivot", "shard").cogroup(sharded.groupBy("pivot", "shard")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        visited = sent.groupBy("pivot", "shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+        visited, place = materialize(visited, "shard-visits"), ["pivot", "shard"]
+        asked = sent.join(visited, place).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
+        each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        held = sharded.join(visited.select(*place, each), place)
+        return asked.groupBy(*place, "block").cogroup(held.groupBy(*place, "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
 
     queries = keyed.where(is_query).select("vec_id", "vector", "pivot")
     begun = materialize(answers(queries.withColumn("least", F.lit(float("-inf"))), True), "vector-answers")

@@ -131,6 +131,23 @@ def test_nearest_vectors(spark):
     assert len(found) == 70
 
 
+def test_queries_of_a_shard_are_searched_in_blocks(spark, monkeypatch):
+    table = np.random.default_rng(7).integers(-9, 9, (600, 4)).astype(float)
+    table[100:] = table[100]
+    whole = vector_search.best_in_shard
+
+    def bounded(queries, vectors, k, radius):
+        assert len(queries["id"]) <= 200
+        return whole(queries, vectors, k, radius)
+
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 100, raising=False)
+    monkeypatch.setattr(vector_search, "best_in_shard", bounded)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id bigint, vector array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.nearest_vectors(vectors, "true").collect()}
+    scores = table @ table.T
+    assert found == {(q, k + 1): i for q in range(600) for k, i in enumerate([i for i in np.lexsort((np.arange(600), -scores[q])) if i != q][:5])}
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     assert near_duplicates.group_documents(none).count() == 0
