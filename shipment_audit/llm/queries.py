@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipment_audit.llm import host_rules, licenses, main_text, mixing, near_duplicates, pitman_yor, repeated_passages, subwords, toxicity, vector_search
+from shipment_audit.llm import (
+    filter_audit,
+    host_rules,
+    lexical_search,
+    licenses,
+    main_text,
+    mixing,
+    near_duplicates,
+    pitman_yor,
+    repeated_passages,
+    subwords,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +117,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all web pages and its length."""
     return main_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from all documents, in every order of applying them."""
+    return filter_audit.audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents, and which are longer than a training window of 2,048."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def reference_statements() -> dict[str, str]:
+    """SQL (DuckDB dialect) that states what a function of this module returns, by its name."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(Path(__file__).parent.glob("*.sql"))}

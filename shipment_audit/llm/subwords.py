@@ -24,7 +24,8 @@ from shipment_audit.llm.batches import map_texts
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WHITE = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
-CACHED_CHUNKS = 400_000
+#: A codec remembers up to twice so many chunks of text, of at most so many characters: some 60 MB.
+CACHED_CHUNKS, CACHED_LENGTH = 100_000, 40
 
 
 def normalize(text: str) -> str:
@@ -79,9 +80,13 @@ def merge_word(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
 
 
 class SubwordCodec:
-    """Encoder and decoder of one lower-casing word vocabulary (a tokenizers JSON file)."""
+    """Encoder and decoder of one lower-casing word vocabulary (a tokenizers JSON file).
 
-    def __init__(self, path: str):
+    Without `decoding`, `encode` gives an empty text for the decoded one.
+    """
+
+    def __init__(self, path: str, decoding: bool = True):
+        self.decoding = decoding
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         model = content["model"]
@@ -92,26 +97,30 @@ class SubwordCodec:
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         self.strings = {i: s for s, i in (ids | self.special).items()}
         self.marks = regex.compile("(" + "|".join(regex.escape(s) for s in self.special) + ")") if self.special else None
-        end = model.get("end_of_word_suffix") or ""
+        self.end = model.get("end_of_word_suffix") or ""
         self.inner = [ids[c] for c in byte_characters()]
-        self.final = [ids[c + end] for c in byte_characters()]
+        self.final = [ids[c + self.end] for c in byte_characters()]
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def _chunk(self, chunk: str) -> tuple[bytes, str]:
         """Encode text without white space, by way of its words unless it is one itself."""
-        words = WORDS.findall(normalize(chunk))
-        if words == [chunk]:
-            units = chunk.encode("utf-8")
-            symbols = [self.inner[b] for b in units]
-            symbols[-1] = self.final[units[-1]]
-            ids = merge_word(symbols, self.ranks, self.merged)
-            found = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
-        else:
-            parts = [self.known.get(w) or self._chunk(w) for w in words]
-            found = b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
-        if len(self.known) >= CACHED_CHUNKS:
-            self.known.clear()
-        self.known[chunk] = found
+        found = self.older.get(chunk)
+        if found is None:
+            words = WORDS.findall(normalize(chunk))
+            if words == [chunk]:
+                units = chunk.encode("utf-8")
+                symbols = [self.inner[b] for b in units]
+                symbols[-1] = self.final[units[-1]]
+                ids = merge_word(symbols, self.ranks, self.merged)
+                found = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids) if self.decoding else ""
+            else:
+                parts = [self.known.get(w) or self._chunk(w) for w in words]
+                found = b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]) if self.decoding else ""
+        if len(chunk) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_CHUNKS:
+                self.known, self.older = {}, self.known
+            self.known[chunk] = found
         return found
 
     def encode(self, text: str | None) -> tuple[bytes, str]:
@@ -124,38 +133,42 @@ class SubwordCodec:
                 # str.split() would also cut at four control characters that are not white space.
                 chunks = WHITE.split(piece) if CONTROLS.search(piece) else piece.split()
                 parts += [self.known.get(c) or self._chunk(c) for c in chunks]
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]])
+        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]]) if self.decoding else ""
 
     def decode(self, ids: list[int]) -> str:
         """The ids' vocabulary strings, special tokens included; unknown ids are left out."""
         return " ".join([self.strings[i] for i in ids if i in self.strings])
 
 
-_codecs: dict[str, SubwordCodec] = {}
+_codecs: dict[tuple[str, bool], SubwordCodec] = {}
 
 
-def codec(path: str) -> SubwordCodec:
+def codec(path: str, decoding: bool = True) -> SubwordCodec:
     """The codec of a vocabulary file, loaded once in each Python process."""
-    if path not in _codecs:
-        _codecs[path] = SubwordCodec(path)
-    return _codecs[path]
+    if (path, decoding) not in _codecs:
+        _codecs[path, decoding] = SubwordCodec(path, decoding)
+    return _codecs[path, decoding]
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", decoding: bool = True) -> DataFrame:
     """Encode every whole text, and decode the ids again.
 
     `vocabulary` is a file that every executor can open.  Returns one row for
     each input row: the key, `token_ids` (binary, little-endian unsigned
-    32-bit integers, the layout of training shards) and `decoded`.  A null or
-    empty text has no tokens and decodes to an empty text; repeated rows are
-    encoded alike; an empty table gives an empty table.
+    32-bit integers, the layout of training shards) and `decoded`, which is
+    left out without `decoding`.  A null or empty text has no tokens and decodes
+    to an empty text; repeated rows are encoded alike; an empty table gives an
+    empty table.
     """
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [codec(vocabulary).encode(t) for t in batch.column("text").to_pylist()]
-        ids = pa.array([f[0] for f in found], pa.binary())
-        return pa.record_batch([batch.column("key"), ids, pa.array([f[1] for f in found], pa.string())], ["key", "token_ids", "decoded"])
+        found = [codec(vocabulary, decoding).encode(t) for t in batch.column("text").to_pylist()]
+        columns = {"key": batch.column("key"), "token_ids": pa.array([f[0] for f in found], pa.binary())}
+        if decoding:
+            columns["decoded"] = pa.array([f[1] for f in found], pa.string())
+        return pa.record_batch(columns)
 
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_texts(narrow, encode, f"key {kind}, token_ids binary, decoded string").withColumnRenamed("key", key)
+    schema = f"key {kind}, token_ids binary" + (", decoded string" if decoding else "")
+    return map_texts(narrow, encode, schema).withColumnRenamed("key", key)
