@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["lorry_receipts", "delivery_proofs", "freight_invoices", "csv_uploads", "invoice_payables"]
+TABLES = ["lorry_receipts", "delivery_proofs", "freight_invoices", "csv_uploads", "invoice_payables", "documents", "labels", "benchmark"]
 
 
 def duckdb_rows(folder: str, sql: str):
