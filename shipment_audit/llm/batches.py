@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 4 << 20
 
 
+#: Workers live on between jobs.  With these they return large freed blocks to the system at once, instead of
+#: keeping them for later; an executor's memory is shared with them.
+RETURN_MEMORY = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_ARENA_MAX": "1",
+    "MALLOC_MMAP_THRESHOLD_": str(256 << 10),
+    "MALLOC_TRIM_THRESHOLD_": str(1 << 20),
+}
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -23,6 +31,8 @@ def share_package(spark: SparkSession) -> None:
     the package with `--py-files`.
     """
     environment = spark.sparkContext.environment
+    for name, value in RETURN_MEMORY.items():
+        environment.setdefault(name, value)
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_ROOT not in known:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, PACKAGE_ROOT]))

@@ -24,8 +24,8 @@ from shipment_audit.llm.batches import map_texts
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WHITE = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
-#: A codec remembers up to twice so many chunks of text, of at most so many characters: some 60 MB.
-CACHED_CHUNKS, CACHED_LENGTH = 100_000, 40
+#: A codec remembers up to twice so many chunks of text, of at most so many characters: some 40 MB.
+CACHED_CHUNKS, CACHED_LENGTH = 60_000, 40
 
 
 def normalize(text: str) -> str:
