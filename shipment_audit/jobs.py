@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
-from shipment_audit.operators import clean, fraud, insights, payables, validate, views
+from shipment_audit.operators import clean, fraud, header_names, insights, payables, validate, views
 from shipment_audit.plans import partners
 from shipment_audit.plans.scoring import ScoredBatch, measure, prepare, score_shipments as _score
-from shipment_audit.plans.storage import publish_tables, shared_work_folder
+from shipment_audit.plans.storage import materialize, publish_tables, shared_work_folder
 from shipment_audit.settings import DEFAULT_SETTINGS, AuditSettings
 from shipment_audit.sources import read_documents
 from shipment_audit.sources.documents import UPLOADS_TABLE
@@ -29,9 +29,9 @@ def _measured(spark: SparkSession, folder: str) -> DataFrame:
     return measure(read_documents(spark, folder))
 
 
-def scored_batch(spark: SparkSession, folder: str, settings: AuditSettings = DEFAULT_SETTINGS) -> ScoredBatch:
-    """Score the documents stored under `folder`."""
-    return _score(read_documents(spark, folder), settings)
+def scored_batch(spark: SparkSession, folder: str, settings: AuditSettings = DEFAULT_SETTINGS, columns=None) -> ScoredBatch:
+    """Score the documents stored under `folder`; with `columns`, only those next to the shipment key and the measures."""
+    return _score(read_documents(spark, folder), settings, columns=columns)
 
 
 def _scored(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -39,9 +39,10 @@ def _scored(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return _score(read_documents(spark, folder), columns=columns or None).scored
 
 
-def _scored_and_flags(spark: SparkSession, folder: str):
-    scored = _scored(spark, folder)
-    return scored, fraud.fraud_flags(scored)
+def _scored_and_flags(spark: SparkSession, folder: str, *columns: str):
+    """The scored table, and its fraud flags written once for all that read them."""
+    scored = _scored(spark, folder, *fraud.FLAG_COLUMNS, *columns)
+    return scored, materialize(fraud.fraud_flags(scored), "fraud-flags")
 
 
 # --- uploads -------------------------------------------------------------
@@ -77,6 +78,12 @@ def upload_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
     return acceptance_report(_uploads(spark, folder))
 
 
+def suggest_header_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose the document column for every column name in the partners' files."""
+    uploads, mappings = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("partner_uploads", "header_mappings"))
+    return header_names.suggest_header_mappings(uploads, mappings)
+
+
 def reconcile_partner_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Score every partner's uploads as a batch of its own; publish the rows and the quarantined lines."""
     uploads = spark.read.parquet(f"{folder}/partner_uploads.parquet")
@@ -190,13 +197,13 @@ def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clip_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    batch = scored_batch(spark, folder)
+    batch = scored_batch(spark, folder, columns=IDS)
     clipped = clean.clip_to_fences(batch.filled, batch.fences)
     return clipped.select(*IDS, *clean.CLIPPED_COLUMNS)
 
 
 def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
-    batch = scored_batch(spark, folder)
+    batch = scored_batch(spark, folder, columns=["Status"])
     return clean.outlier_summary(batch.filled, batch.fences)
 
 
@@ -220,25 +227,25 @@ def score_shipments(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         "scored",
         scored=batch.scored,
-        validation_summary=validate.validation_summary(batch.measured),
+        validation_summary=batch.violations,
         outlier_summary=clean.outlier_summary(batch.filled, batch.fences),
     )
 
 
 def risk_score(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder).select(*IDS, "Risk_Score")
+    return _scored(spark, folder, *IDS).select(*IDS, "Risk_Score")
 
 
 def risk_level(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder).select(*IDS, "Risk_Level")
+    return _scored(spark, folder, *IDS).select(*IDS, "Risk_Level")
 
 
 def recommended_action(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder).select(*IDS, "Recommended_Action")
+    return _scored(spark, folder, *IDS).select(*IDS, "Recommended_Action")
 
 
 def investigation(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder).select(
+    return _scored(spark, folder, *IDS).select(
         *IDS,
         "Investigation.Detected_Issues",
         "Investigation.Operational_Impact",
@@ -251,35 +258,35 @@ def investigation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.duplicate_invoices(_scored(spark, folder)).select(*IDS, "Transport_Company", "Total_Invoice_Amount")
+    return fraud.duplicate_invoices(_scored(spark, folder, *IDS, "Transport_Company", "Total_Invoice_Amount")).select(*IDS, "Transport_Company", "Total_Invoice_Amount")
 
 
 def repeat_driver_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.repeat_driver_anomalies(_scored(spark, folder)).select(*IDS, "Driver_Name", "Risk_Level")
+    return fraud.repeat_driver_anomalies(_scored(spark, folder, *IDS, "Driver_Name")).select(*IDS, "Driver_Name", "Risk_Level")
 
 
 def repeat_carrier_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.repeat_carrier_mismatches(_scored(spark, folder)).select(*IDS, "Transport_Company")
+    return fraud.repeat_carrier_mismatches(_scored(spark, folder, *IDS, "Transport_Company")).select(*IDS, "Transport_Company")
 
 
 def cost_inflation(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.cost_inflation(_scored(spark, folder)).select(*IDS, "Expected_Amount", "Total_Invoice_Amount")
+    return fraud.cost_inflation(_scored(spark, folder, *IDS, "Total_Invoice_Amount")).select(*IDS, "Expected_Amount", "Total_Invoice_Amount")
 
 
 def repeat_missing_pod(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.repeat_missing_pod(_scored(spark, folder)).select(*IDS, "Transport_Company", "Driver_Name")
+    return fraud.repeat_missing_pod(_scored(spark, folder, *IDS, "Transport_Company", "Driver_Name")).select(*IDS, "Transport_Company", "Driver_Name")
 
 
 def fraud_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, "fraud_flags", fraud_flags=fraud.fraud_flags(_scored(spark, folder)))
+    return _published(spark, "fraud_flags", fraud_flags=fraud.fraud_flags(_scored(spark, folder, *fraud.FLAG_COLUMNS)))
 
 
 def repeated_invoice_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud.repeated_invoice_patterns(_scored(spark, folder))
+    return fraud.repeated_invoice_patterns(_scored(spark, folder, "Invoice_ID", "Transport_Company", "Total_Invoice_Amount"))
 
 
 def flagged_shipment_details(spark: SparkSession, folder: str) -> DataFrame:
-    scored, flags = _scored_and_flags(spark, folder)
+    scored, flags = _scored_and_flags(spark, folder, *IDS)
     return fraud.flagged_shipment_details(scored, flags)
 
 
@@ -327,7 +334,7 @@ def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    scored, flags = _scored_and_flags(spark, folder)
+    scored, flags = _scored_and_flags(spark, folder, "Origin", "Destination", "Status")
     return insights.report_kpis(scored, flags)
 
 
@@ -380,15 +387,15 @@ def approx_invoice_difference_profile(spark: SparkSession, folder: str) -> DataF
 
 
 def fraud_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.fraud_severity_counts(fraud.fraud_flags(_scored(spark, folder)))
+    return insights.fraud_severity_counts(fraud.fraud_flags(_scored(spark, folder, *fraud.FLAG_COLUMNS)))
 
 
 def fraud_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.fraud_reason_counts(fraud.fraud_flags(_scored(spark, folder)))
+    return insights.fraud_reason_counts(fraud.fraud_flags(_scored(spark, folder, *fraud.FLAG_COLUMNS)))
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
-    scored, flags = _scored_and_flags(spark, folder)
+    scored, flags = _scored_and_flags(spark, folder, "Origin", "Destination", "Status")
     return insights.executive_summary(insights.report_kpis(scored, flags), insights.investigation_summary(scored))
 
 
@@ -404,7 +411,7 @@ def lane_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_table(spark: SparkSession, folder: str) -> DataFrame:
-    return views.risk_table(_scored(spark, folder))
+    return views.risk_table(_scored(spark, folder, *IDS, "Origin", "Destination", "Transport_Company", "Driver_Name", "Package_Count", "Received_Packages", "Total_Invoice_Amount"))
 
 
 def shipment_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,25 +420,25 @@ def shipment_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Detail card of the batch's first shipment key (smallest in text order)."""
-    scored = _scored(spark, folder)
+    scored = _scored(spark, folder, *IDS, "Origin", "Destination", "Material", "Transport_Company", "Driver_Name", "Vehicle_Number")
     first_key = scored.agg(F.min("Shipment_ID")).scalar()
     return views.shipment_detail(scored, first_key)
 
 
 def missing_proof(spark: SparkSession, folder: str) -> DataFrame:
-    return views.missing_proof(_scored(spark, folder))
+    return views.missing_proof(_scored(spark, folder, *IDS, "Transport_Company", "Status", "Signature_Available"))
 
 
 def delivery_points(spark: SparkSession, folder: str) -> DataFrame:
-    return views.delivery_points(_scored(spark, folder))
+    return views.delivery_points(_scored(spark, folder, "Latitude", "Longitude"))
 
 
 def shipment_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return views.shipment_timeline(_scored(spark, folder))
+    return views.shipment_timeline(_scored(spark, folder, *IDS, "Dispatch_Date", "Delivery_Date"))
 
 
 def investigation_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return views.investigation_queue(_scored(spark, folder))
+    return views.investigation_queue(_scored(spark, folder, *IDS))
 
 
 def riskiest_carriers(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,7 +495,7 @@ def report_tables(spark: SparkSession, folder: str) -> DataFrame:
     from shipment_audit.plans.report import publish_report
     from shipment_audit.plans.storage import new_token, shared_work_folder
 
-    scored, flags = _scored_and_flags(spark, folder)
+    scored, flags = _scored_and_flags(spark, folder, "Origin", "Destination", "Dispatch_Date", "Status")
     out_dir = f"{shared_work_folder(spark)}/report-{new_token()}"
     _, written = publish_report(scored, flags, out_dir)
     return written
@@ -527,9 +534,7 @@ def learned_fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Learned fraud probability per shipment (logistic regression on the batch)."""
     from shipment_audit.operators import learned
 
-    from shipment_audit.plans.storage import materialize
-
-    scored, flags = _scored_and_flags(spark, folder)
+    scored, flags = _scored_and_flags(spark, folder, *schemas.MATCHED_COLUMNS)
     # Training iterates over the features many times: write them once.
     features = materialize(learned.fraud_features(scored, flags), "fraud_features")
     model = learned.train_fraud_model(features)

@@ -109,16 +109,28 @@ def validate(df: DataFrame, rules: ValidationRules = DEFAULT_SETTINGS.validation
     return validation_flagged(out)
 
 
+def violations(rules: ValidationRules = DEFAULT_SETTINGS.validation) -> dict[str, F.Column]:
+    """The condition that breaks each rule, on values before validation."""
+    return {
+        **{f"negative_{c}": nan_to_null(c) < 0 for c in CHARGES},
+        "invoice_diff_over_cap": invoice_over_cap(rules),
+        "delay_out_of_bounds": delay_out_of_bounds(rules),
+        "weight_mismatch_high": weight_mismatch(rules),
+        "package_inconsistent": package_inconsistent(),
+    }
+
+
+def violation_bits(rules: ValidationRules = DEFAULT_SETTINGS.validation) -> F.Column:
+    """One bit for each broken rule, in the order of `violations`, so that a stored table can be summarised later."""
+    return sum((F.when(broken, 1 << i).otherwise(0) for i, broken in enumerate(violations(rules).values())), F.lit(0))
+
+
+def summarise_bits(df: DataFrame, bits: str) -> DataFrame:
+    """Violations per rule in a column of `violation_bits`."""
+    counts = df.agg(*(F.count_if(F.col(bits).bitwiseAND(1 << i) != 0).alias(name) for i, name in enumerate(violations())))
+    return counts.unpivot([], counts.columns, "Rule", "Violations").select("Rule", F.col("Violations").cast("long").alias("Violations"))
+
+
 def validation_summary(measured: DataFrame, rules: ValidationRules = DEFAULT_SETTINGS.validation) -> DataFrame:
     """Violations per rule, counted on values before validation (one aggregate)."""
-    counts = measured.agg(
-        *[F.count_if(nan_to_null(c) < 0).alias(f"negative_{c}") for c in CHARGES],
-        F.count_if(invoice_over_cap(rules)).alias("invoice_diff_over_cap"),
-        F.count_if(delay_out_of_bounds(rules)).alias("delay_out_of_bounds"),
-        F.count_if(weight_mismatch(rules)).alias("weight_mismatch_high"),
-        F.count_if(package_inconsistent()).alias("package_inconsistent"),
-    )
-    rules_order = counts.columns
-    return counts.unpivot([], rules_order, "Rule", "Violations").select(
-        "Rule", F.col("Violations").cast("long").alias("Violations")
-    )
+    return summarise_bits(measured.select(violation_bits(rules).alias("bits")), "bits")

@@ -26,6 +26,8 @@ MEASURES = [
     "POD_Missing",
 ]
 
+_BROKEN = "Broken_Rules"
+
 
 @dataclass
 class ScoredBatch:
@@ -35,6 +37,7 @@ class ScoredBatch:
     filled: DataFrame  # after charge floors, delay clamp, bounds and fills
     fences: list[Fence]  # interquartile fences of this batch
     scored: DataFrame  # the 43-column scored table
+    violations: DataFrame  # violations of each validation rule
 
 
 def measure(docs: Documents) -> DataFrame:
@@ -74,16 +77,23 @@ def score_shipments(
     The cleaned, unclipped table is the one batch-wide dependency (its
     quartiles set every row's fences), so it is written once to the shared
     work folder; the quartile passes and every consumer of the scored table
-    then read columnar files instead of re-running the joins.
+    then read columnar files instead of re-running the joins.  So does the count
+    of violations, for which each row keeps the rules that it broke.
     With `columns`, it holds only those document columns besides
     the shipment key and the measures, and so does the scored table.
     """
     measured = measure(docs)
-    filled = prepare(measured, settings)
+    marked = measured.withColumn(_BROKEN, validate.violation_bits(settings.validation)) if columns is None else measured
+    filled = prepare(marked, settings)
     if columns is not None:
         wanted = {schemas.KEY, *MEASURES, *columns}
         filled = filled.select(*(c for c in filled.columns if c in wanted))
     if materialize_stage:
         filled = materialize(filled, "prepared")
+    if columns is None:
+        violations = validate.summarise_bits(filled, _BROKEN)
+        filled = filled.drop(_BROKEN)
+    else:
+        violations = validate.validation_summary(measured, settings.validation)
     scored, fences = score_prepared(filled, settings)
-    return ScoredBatch(measured=measured, filled=filled, fences=fences, scored=scored)
+    return ScoredBatch(measured=measured, filled=filled, fences=fences, scored=scored, violations=violations)

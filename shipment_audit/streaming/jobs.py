@@ -31,7 +31,9 @@ def stage_arrivals(documents: DataFrame, folder: str) -> DataFrame:
     batch.  Landing tables already partitioned by arrival date need no staging.
     """
     month = F.substring("day", 1, 7)
-    documents.withColumn("month", month).repartition("month").write.mode("errorifexists").partitionBy(
+    # Several tasks write a month, so that no task holds a whole one.
+    parts = F.pmod(F.xxhash64("Shipment_ID", "received_at"), F.lit(8))
+    documents.withColumn("month", month).repartition("month", parts).write.mode("errorifexists").partitionBy(
         "month"
     ).parquet(folder)
     spark = documents.sparkSession
@@ -45,16 +47,21 @@ def upsert_daily(store: MatchedStore, staged: DataFrame, days: list[str] | None
     `stage_arrivals`).  The replacement rows of all pending days come from one
     job, which matches each shipment as of each day that touched it.  Commits
     then happen in day order, so readers see the table advance one day at a
-    time.  Days already committed are skipped: calling again after a stop
-    resumes from the first uncommitted day, and a repeated day changes nothing.
+    time.
+
+    Calling again after a stop resumes from the first uncommitted day, and a
+    repeated day changes nothing.  A day that has gained documents since it was
+    applied, as it was not over or some came late, is applied again, and so are
+    the days after it, whose shipments may include the late ones.
     """
-    if days is None:
-        days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-    done = store.committed()
-    pending = sorted(d for d in days if d not in done)
-    if not pending:
+    # One row for each calendar day.
+    documents = {r["day"]: r["count"] for r in staged.groupBy("day").count().collect()}
+    seen = store.documents_seen()
+    changed = [d for d in (documents if days is None else days) if d not in seen or documents.get(d, 0) > seen[d]]
+    if not changed:
         return []
-    return store.commit_days(store.prepare_days(pending, staged.drop("received_at", "month")))
+    pending = sorted({*changed, *(d for d in seen if d > min(changed))})
+    return store.commit_days(store.prepare_days(pending, staged.drop("received_at", "month")), documents)
 
 
 def stream_documents(spark: SparkSession, folder: str, store: MatchedStore, checkpoint: str, max_files: int | None = None):

@@ -85,23 +85,26 @@ class MatchedStore:
 
     # -- commit log -----------------------------------------------------------
 
-    def committed(self) -> dict[str, str]:
-        """Committed batch id -> attempt."""
+    def _log(self) -> dict[str, tuple[str, int | None]]:
+        """Committed batch id -> its latest attempt, and how many documents that has seen if it was recorded."""
         out = {}
-        for name in list_names(self.spark, f"{self.folder}/_log"):
+        for name in list_names(self.spark, f"{self.folder}/_log"):  # in order, so that a later attempt wins
             if "__" in name:
-                batch, attempt = name.split("__", 1)
-                out[batch] = attempt
+                batch, attempt, *documents = name.split("__")
+                out[batch] = attempt, int(documents[0]) if documents else None
         return out
 
-    def _commit(self, attempts: dict[str, str]) -> list[str]:
-        """Record attempts in batch order; returns the batches that were not committed before."""
-        done, fresh = self.committed(), []
-        for batch in sorted(attempts):
-            fs, path = _hadoop_fs(self.spark, f"{self.folder}/_log/{batch}__{attempts[batch]}")
-            if batch not in done and fs.createNewFile(path):
-                fresh.append(batch)
-        return fresh
+    def committed(self) -> dict[str, str]:
+        """Committed batch id -> attempt."""
+        return {batch: attempt for batch, (attempt, _) in self._log().items()}
+
+    def documents_seen(self) -> dict[str, int]:
+        """Committed day -> how many of its documents had arrived when it was last applied."""
+        return {batch: documents or 0 for batch, (_, documents) in self._log().items()}
+
+    def _record(self, batch: str, entry: str) -> bool:
+        fs, path = _hadoop_fs(self.spark, f"{self.folder}/_log/{batch}__{entry}")
+        return bool(fs.createNewFile(path))
 
     # -- reading ------------------------------------------------------------------
 
@@ -192,11 +195,15 @@ class MatchedStore:
 
     def commit(self, batch: str, attempt: str) -> bool:
         """Make a prepared attempt the batch's result; False if the batch was already committed."""
-        return bool(self._commit({batch: attempt}))
+        return batch not in self.committed() and self._record(batch, attempt)
 
-    def commit_days(self, attempts: dict[str, str]) -> list[str]:
-        """Commit the attempts of `prepare_days` in day order; returns the days committed."""
-        return self._commit(attempts)
+    def commit_days(self, attempts: dict[str, str], documents: dict[str, int]) -> list[str]:
+        """Commit the attempts of `prepare_days` in day order; returns the days committed.
+
+        `documents` tells how many documents each day had.  An attempt takes the
+        place of the day's earlier one.
+        """
+        return [day for day in sorted(attempts) if self._record(day, f"{attempts[day]}__{documents.get(day, 0)}")]
 
     def apply_rows(self, batch: str, arrived: DataFrame, history: DataFrame) -> bool:
         """Prepare and commit one batch; returns False if it was already committed."""

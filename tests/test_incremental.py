@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from oracle import compare
 from shipment_audit.plans.scoring import measure
-from shipment_audit.plans.storage import new_token, shared_work_folder
+from shipment_audit.plans.storage import materialize, new_token, shared_work_folder
 from shipment_audit.sources import read_documents
 from shipment_audit.streaming.jobs import arriving_documents, stage_arrivals, stream_documents, upsert_daily
-from shipment_audit.streaming.store import MATCH_RESULT_COLUMNS, MatchedStore
+from shipment_audit.streaming.store import MATCH_RESULT_COLUMNS, MatchedStore, match_rows
 
 
 def _batch_match(spark, folder):
@@ -46,8 +46,6 @@ def test_daily_upsert_is_idempotent_and_resumable(spark, data_dir):
     # The state after a day equals the batch match over documents received up to it.
     cutoff = half[-1]
     early = staged.filter(F.col("day") <= cutoff)
-    from shipment_audit.streaming.store import match_rows
-
     want = match_rows(early.drop("day", "month", "received_at")).collect()
     assert compare(store.current().collect(), want) is None
     # Resume: only the remaining days are applied; a repeat changes nothing.
@@ -56,6 +54,21 @@ def test_daily_upsert_is_idempotent_and_resumable(spark, data_dir):
     assert compare(store.current().collect(), _batch_match(spark, folder)) is None
 
 
+def test_documents_that_arrive_after_their_day_was_applied(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    arrived = materialize(arriving_documents(spark, folder).where("day < '2024-02-15'"), "test-arrived")
+    late = F.second("received_at") % 5 == 0
+    # Run within one day: its afternoon and some rows of earlier days are still to come.
+    noon = arrived.where(~late & ((F.col("day") < "2024-02-14") | (F.hour("received_at") < 12)))
+    store = MatchedStore(spark, f"{shared_work_folder(spark)}/test-late-{new_token()}")
+    assert upsert_daily(store, noon)
+    assert upsert_daily(store, noon) == []
+    assert upsert_daily(store, arrived)
+    assert upsert_daily(store, arrived) == []
+    want = match_rows(arrived.drop("day", "received_at")).collect()
+    assert compare(store.current().collect(), want) is None
+
+
 def test_stream_reads_folder_tables_and_resumes(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     root = f"{shared_work_folder(spark)}/test-folders-{new_token()}"
