@@ -78,9 +78,10 @@ def host_verdicts(measured: DataFrame, highest_rate: float = 0.5) -> DataFrame:
 
     For each rule, the prior's mean m and weight k follow from the mean and
     variance of the hosts' rates, each host weighing as many texts as it has:
-    rate = (failures + m k) / (texts + k).  Without spread between hosts the
-    prior is as heavy as an average host.  A host fails if one rule's rate
-    exceeds `highest_rate`.
+    rate = (failures + m k) / (texts + k).  Rates of hosts with few texts differ
+    by chance alone, so what chance explains is taken off the variance first.
+    If nothing is left, the prior weighs as much as all texts together.  A host
+    fails if one rule's rate exceeds `highest_rate`.
     """
     counts = [F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]
     hosts = measured.groupBy("host").agg(F.count("*").alias("n_texts"), *counts)
@@ -90,8 +91,10 @@ def host_verdicts(measured: DataFrame, highest_rate: float = 0.5) -> DataFrame:
         mean = F.sum(name) / total
         spread = F.sum(F.col(name) * F.col(name) / F.col("n_texts")) / total - mean * mean
         noise = mean * (1 - mean)
+        # A host of n texts adds m (1 - m) / n by chance; weighed by its texts, that is the same for all hosts.
+        between = spread - noise * F.count("*") / total
         # The variance between hosts of a beta distribution is m (1 - m) / (k + 1).
-        weight = F.when(spread * total > noise, noise / spread - 1).otherwise(F.avg("n_texts"))
+        weight = F.when(between * total > noise, noise / between - 1).otherwise(total)
         priors += [mean.alias(f"{name}_mean"), F.greatest(weight, F.lit(1.0)).alias(f"{name}_weight")]
     prior = hosts.agg(*priors)  # one row
     rated = hosts.join(F.broadcast(prior))
