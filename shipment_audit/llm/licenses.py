@@ -128,13 +128,17 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, list[str],
     words = (text or "").encode("utf-8", "surrogatepass").translate(LETTERS).split()
     joined = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, freedom, tagged = [], set(), set(), [], False
+    place = word = 0  # a place in `joined`, and the words that begin before it
     for end, phrase in automaton().iter(joined):
         if phrase == TAG:
             tagged = True
             continue
         label = NOTICES.get(phrase) or MORE_NOTICES[phrase]
         if phrase in NOTICES:
-            starts.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            word += joined.count(" ", place, start) - joined.count(" ", start, place)
+            place = start
+            starts.append(word - 1)
             base.add(label)
         labels.add(label)
         freedom.append(FREEDOM[label])
