@@ -25,13 +25,19 @@ from shipment_audit.plans.storage import materialize
 #: Elements whose content is never text of the page.
 RAW = "script style noscript template iframe object svg math textarea select canvas audio video title head".split()
 #: Elements around a page's main text.
-FRAME = "nav footer aside form menu dialog button".split()
+FRAME = "nav footer aside menu dialog button".split()
 #: Classes, ids and roles of parts around the main text; `has-sidebar` or `category-social` is none.
 FRAME_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
     " footer sidebar complementary contentinfo cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup"
     " share sharing social related recommended comment comments reply replies disqus pagination pager toolbar widget search login".split()
 )
+#: Compound names of such parts, which count as a whole.
+FRAME_NAMES |= set(
+    "ad-container ad-slot breadcrumb-nav comment-body comment-content comment-form comment-list comment-section comments-area comments-list"
+    " comments-section cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation newsletter-signup related-articles"
+    " related-posts share-buttons site-footer site-header site-nav site-navigation social-links social-share".split()
+)
 #: Elements that begin and end a block of text.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -57,7 +63,7 @@ NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([
 class Element:
     """An open element: its branch of the site's tree, and whether it belongs to the frame or the article.
 
-    `frame` follows from tags; `named` says that the element's own names count it to the frame.
+    `frame` follows from tags; `named` says that the element's own names count it to the frame, or that it is a form.
     """
 
     __slots__ = ("tag", "branch", "frame", "named", "marked", "article", "children")
@@ -67,36 +73,56 @@ class Element:
         names = {w for value in named.values() for w in value.split()}
         inside = parent is not None and parent.article
         self.tag, self.children = tag, []
-        self.branch = f"{parent.branch if parent else ''}/{tag}" + (f".{named['class']}" if named.get("class") else "")
+        # A slash only parts the levels of a branch.
+        self.branch = f"{parent.branch if parent else ''}/{tag}" + (f".{named['class'].replace('/', '|')}" if named.get("class") else "")
         self.frame = tag in FRAME or not inside and tag == "header" or parent is not None and parent.frame
         self.marked = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articlebody"
-        self.named = not self.marked and tag not in ("html", "body") and (bool(names & FRAME_NAMES) or not inside and "header" in names)
+        self.named = not self.marked and tag not in ("html", "body") and (tag == "form" or bool(names & FRAME_NAMES) or not inside and "header" in names)
         self.article = inside or not self.frame and self.marked
 
 
 def spare_article(blocks: list[dict]) -> None:
-    """Let no name remove the page's article: elements around it are no longer `named`.
+    """Let no name or form remove the page's article: elements around it are no longer `named`.
 
     The article is the longest marked one, if it is longer than all text outside
-    named elements.  A page without marks that has no text outside them keeps all.
+    named elements.  Without marks, a form that holds more text than there is
+    outside is taken for one around the whole page, and a page without text
+    outside loses its largest named elements until it has some.
     """
-    outside, sizes, around = 0, Counter(), {}
+    sizes, around = Counter(), {}
     for block in blocks:
-        inside = block["inside"]
-        if not any(e.named for e in inside):
-            outside += len(block["text"])
-        for i, element in enumerate(inside):
+        for i, element in enumerate(block["inside"]):
             if element.marked:
                 sizes[element] += len(block["text"])
-                around[element] = inside[:i]
+                around[element] = block["inside"][:i]
     # <main> may hold more than the article, so it only counts without one.
     longest = max(sizes, key=lambda e: (e.tag != "main", sizes[e]), default=None)
-    if longest and sizes[longest] > outside:
-        spared = around[longest]
-    else:
-        spared = [] if outside or longest else [e for block in blocks for e in block["inside"]]
-    for element in spared:
-        element.named = False
+    while True:
+        outside, held = 0, Counter()
+        for block in blocks:
+            named = [e for e in block["inside"] if e.named]
+            if not named:
+                outside += len(block["text"])
+            elif len(named) == 1 or not longest:
+                held[named[0]] += len(block["text"])
+        if longest and sizes[longest] > outside and any(e.named for e in around[longest]):
+            for element in around[longest]:
+                element.named = False
+            continue
+        wraps = [e for e in held if not longest and (e.tag == "form" and held[e] > outside or not outside)]
+        if not wraps:
+            return
+        max(wraps, key=held.__getitem__).named = False
+
+
+def article_only(blocks: list[dict]) -> list[dict]:
+    """The blocks inside marked articles, unless some element outside them holds more text than they do."""
+    marked = [b for b in blocks if b["article"]]
+    outside = Counter()
+    for block in blocks:
+        if not block["article"]:
+            outside[next((e for e in reversed(block["inside"]) if e.tag in ("div", "section", "td", "body")), None)] += len(block["text"])
+    return marked if sum(len(b["text"]) for b in marked) >= max(outside.values(), default=0) else blocks
 
 
 def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
@@ -104,7 +130,7 @@ def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
 
     A block has its text, the branches around it, from the outermost, and
     `fixed`: whether it is a paragraph, heading or the like that hangs directly
-    in the article.  If the page marks an article, only blocks inside it count.
+    in the article.  If the page marks its article, only blocks inside it count.
     """
     page, end = page or "", 0
     open_, blocks, layouts, pieces = [Element("", "", None)], [], [], []
@@ -157,9 +183,7 @@ def read_page(page: str | None) -> tuple[list[dict], list[dict]]:
     if any(e.named for b in blocks for e in b["inside"]):
         spare_article(blocks)
         blocks = [b for b in blocks if not any(e.named for e in b["inside"])]
-    if any(b["article"] for b in blocks):
-        blocks = [b for b in blocks if b["article"]]
-    return blocks, layouts
+    return article_only(blocks), layouts
 
 
 BLOCK_TYPE = pa.list_(pa.struct([("text", pa.string()), ("branches", pa.list_(pa.string())), ("fixed", pa.bool_())]))
@@ -187,7 +211,7 @@ def host_of(url: Column) -> Column:
 
 
 def low_branches(pages: DataFrame, least: float = 0.3) -> DataFrame:
-    """Branches (host, branch) of each site's tree whose importance is below `least`.
+    """Branches (host, branch) of each site's tree that are below `least` in importance, as is all below them.
 
     With m pages of a branch, a text found on k of them has entropy log_m k;
     one minus the mean of a branch's texts is the importance of its content.
@@ -209,7 +233,12 @@ def low_branches(pages: DataFrame, least: float = 0.3) -> DataFrame:
     shape = F.log("m") - F.col("k_log_k") / F.col("m")
     kept = F.pow(F.lit(0.9), F.col("layouts"))
     importance = (kept * (F.log("m") - F.least("log_k", F.log("m"))) + (1 - kept) * shape) / F.log("m")
-    return sites.where("m >= 5").where(importance < least).select("host", "branch")
+    judged = sites.select("host", "branch", ((F.col("m") >= 5) & (importance < least)).alias("low"))
+    # What is important, or on too few pages to tell, keeps the branches that it grows from.
+    levels = F.split("branch", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.array_join(F.slice(levels, 1, n), "/"))
+    kept = judged.where(~F.coalesce("low", F.lit(False))).select("host", F.explode(above).alias("branch")).distinct()
+    return judged.where("low").select("host", "branch").join(kept, ["host", "branch"], "left_anti")
 
 
 def extract_main_text(pages: DataFrame, page: str = "page_id") -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import struct
+import time
 from collections import Counter
 
 import pytest
@@ -88,6 +89,21 @@ def test_bad_hosts_reject_their_documents(spark):
     assert kept == set(range(100, 200))
 
 
+def test_hosts_of_one_text_are_not_judged_by_chance(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, good + " #" * 60 if i % 10 == 0 else good, f"host{i}") for i in range(200)]
+    judged = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert judged.where("kept").count() == 200
+    assert host_rules.judge_documents(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
+
+
+def test_many_notices_take_linear_time():
+    start = time.thread_time()
+    found = licenses.scan("cc by nothing " * 100_000)
+    assert found[:4] == (300_000, 100_000, 0, 299_997)
+    assert time.thread_time() - start < 30
+
+
 PAGE = """<html><head><title>T</title></head><body><nav>Menu {0}</nav><div class="teaser">Follow our channel</div>
 <div class="story"><p>Story {0} begins &amp; goes on.<p>It <b>ends</b>
 here {0}.</div><div class="comments">Nice {0}</div><script>var p = "</p>";</script><footer>(c)</footer></body></html>"""
@@ -115,10 +131,29 @@ def test_names_never_remove_the_article():
         '<main><div class="widget"><article><p>Story</p></article></div><div class="ad">Buy</div></main>',
         '<div id="widget"><p>Story</p></div>',
         '<div><p>Story</p></div><div class="comments"><article>Nice</article></div>',
+        '<form id="aspnetForm"><nav>Menu</nav><div class="ad">Buy</div><article><p>Story</p></article><div class="site-footer">(c)</div></form>',
+        '<form id="aspnetForm"><nav>Menu</nav><div class="ad">Buy</div><div><p>Story</p></div></form>',
+        '<article><p>Story</p><form>Your name</form><ol class="comment-list"><li class="comment-body">Nice</li></ol></article>',
+        '<div class="site-header">News</div><div class="cookie-banner">We care</div><div><p>Story</p></div>',
     ):
         assert text(page) == ["Story"], page
 
 
+def test_a_teaser_does_not_replace_the_story():
+    story = " ".join(["Story"] * 40)
+    blocks = main_text.read_page(f"<article><p>Read more</p></article><div><p>{story}</p><p>{story}</p></div>")[0]
+    assert [b["text"] for b in blocks] == ["Read more", story, story]
+
+
+def test_much_boilerplate_does_not_remove_the_story(spark):
+    # Made-up pages with a long menu that recurs and one story each.
+    menu = "".join(f"<li>Entry {i}</li>" for i in range(60))
+    rows = [(i, f"https://shop.example.com/{i}", f'<body><div class="w-1/2"><ul>{menu}</ul><div class="text"><p>Story {i}</p></div></div></body>') for i in range(6)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted(r.text for r in found) == [f"Story {i}" for i in range(6)]
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Made-up copies of one article under several URLs.
     pages = ["<div><p>Story</p><p>It ends.</p></div>", "<article><div><p>Story</p></div><ul><li>It ends.</li></ul></article>"]
