@@ -105,6 +105,16 @@ def disputed_invoice_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return payables.disputed_ageing(spark.read.parquet(f"{folder}/invoice_payables.parquet"), settle_invoices(spark, folder))
 
 
+def claim_overbilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments billed for more than their receipt in total, and what to claim back."""
+    return payables.claim_overbilling(read_documents(spark, folder, keep_arrival=True), spark.read.parquet(f"{folder}/invoice_payables.parquet"))
+
+
+def accrue_unbilled_freight(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight delivered but not yet billed, per carrier at the end of every month."""
+    return payables.accrue_unbilled_freight(read_documents(spark, folder, keep_arrival=True))
+
+
 def unmatched_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery proofs and invoices that no receipt matches."""
     return payables.unmatched_documents(read_documents(spark, folder))

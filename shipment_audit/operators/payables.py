@@ -1,10 +1,10 @@
-"""Which invoices to pay, how old disputed payables are, and documents without a receipt."""
+"""Which invoices to pay or claim back, disputed payables, unbilled freight, and documents without a receipt."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
@@ -27,6 +27,20 @@ def latest_receipts(lr: DataFrame) -> DataFrame:
     return last.select(schemas.KEY, (-F.col("last.amount")).alias("Expected_Amount"), (-F.col("last.packages")).alias("packages"))
 
 
+def latest_carriers(lr: DataFrame, *within: str) -> DataFrame:
+    """Expected amount and carrier of each shipment's last receipt, also for each value of the columns `within`.
+
+    The receipt is that of `latest_receipts`; of equal ones, the first carrier by name counts.
+    """
+    ties = ["received_at", "amount", "packages"]
+    receipts = lr.where(F.col(schemas.KEY).isNotNull()).select(
+        schemas.KEY, *within, "received_at", (-expected_amount()).alias("amount"), (-missing_as_zero("Package_Count")).alias("packages"), "Transport_Company"
+    )
+    named = receipts.groupBy(schemas.KEY, *within, *ties).agg(F.min("Transport_Company").alias("Transport_Company"))
+    last = named.groupBy(schemas.KEY, *within).agg(F.max(F.struct(*ties, "Transport_Company")).alias("last"))
+    return last.select(schemas.KEY, *within, (-F.col("last.amount")).alias("Expected_Amount"), "last.Transport_Company")
+
+
 def settle_invoices(docs: Documents, tolerance: float = 100.0) -> DataFrame:
     """Decide for every distinct invoice whether to pay it.
 
@@ -106,3 +120,46 @@ def unmatched_documents(docs: Documents) -> DataFrame:
     unmatched = documents.join(receipts, key == F.col("receipt"), "left_anti")
     suggested = unmatched.join(meant, F.lower(F.trim(key)) == F.col("plain"), "left")
     return suggested.select("Document", schemas.KEY, "Document_ID", "Total_Invoice_Amount", "Suggested_Shipment_ID")
+
+
+def claim_overbilling(docs: Documents, payables: DataFrame, tolerance: float = 100.0) -> DataFrame:
+    """Shipments billed for more than their receipt in total, with what to claim back and what was paid.
+
+    All distinct invoices of a shipment count together, so a shipment billed
+    twice under different numbers is found even if each invoice is right by
+    itself.  Only `Paid_Amount` includes tax.  `docs` must hold `received_at`.
+    """
+    invoices = docs.invoice.select(*schemas.names(schemas.INVOICE_COLUMNS)).distinct()
+    billed = invoices.groupBy(schemas.KEY).agg(F.count("*").alias("Invoices"), F.sum(missing_as_zero("Subtotal")).alias("Billed_Amount"))
+    claims = billed.join(latest_carriers(docs.lr), schemas.KEY).withColumn("Claim", F.col("Billed_Amount") - F.col("Expected_Amount"))
+    paid = payables.where(F.col("Paid_Date").isNotNull()).groupBy(schemas.KEY).agg(F.sum(missing_as_zero("Amount_Due")).alias("paid"))
+    return claims.where(F.col("Claim") > tolerance).join(paid, schemas.KEY, "left").select(
+        schemas.KEY, "Transport_Company", "Invoices", "Billed_Amount", "Expected_Amount", "Claim", F.coalesce("paid", F.lit(0.0)).alias("Paid_Amount")
+    )
+
+
+def accrue_unbilled_freight(docs: Documents) -> DataFrame:
+    """Freight delivered but not yet billed, per carrier at the end of every month.
+
+    A month sees only documents received by its end, so later ones never change
+    it.  Each receipt counts from the month when its shipment was known to be
+    delivered until a newer receipt or the first invoice arrives.  Such spans
+    are added up by carrier before they are laid out month by month.  `docs`
+    must hold `received_at`.
+    """
+    month = (F.year("received_at") * 12 + F.month("received_at") - 1).alias("month")
+    arrivals = [df.select(month) for df in (docs.lr, docs.pod, docs.invoice)]
+    last = arrivals[0].union(arrivals[1]).union(arrivals[2]).agg(F.max("month")).first()[0]
+    if last is None:
+        last = 0
+    # At most one receipt for each shipment and month is left here.
+    receipts = latest_carriers(docs.lr.withColumn("month", month), "month")
+    newer = F.lead("month").over(Window.partitionBy(schemas.KEY).orderBy("month"))
+    delivered = docs.pod.where(F.col("Status") == "Delivered").groupBy(schemas.KEY).agg(F.min(month).alias("delivered"))
+    billed = docs.invoice.groupBy(schemas.KEY).agg(F.min(month).alias("billed"))
+    known = receipts.withColumn("newer", newer).join(delivered, schemas.KEY).join(billed, schemas.KEY, "left")
+    span = known.select("Transport_Company", "Expected_Amount", F.greatest("month", "delivered").alias("first"), F.least("newer", "billed", F.lit(last + 1)).alias("end"))
+    spans = span.where("first < end").groupBy("Transport_Company", "first", "end").agg(F.count("*").alias("n"), F.sum("Expected_Amount").alias("amount"))
+    months = spans.withColumn("month", F.explode(F.sequence(F.col("first"), F.col("end") - 1)))
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return months.groupBy(name.alias("Month"), "Transport_Company").agg(F.sum("n").alias("Shipments"), F.sum("amount").alias("Accrued_Amount"))

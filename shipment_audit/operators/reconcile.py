@@ -19,6 +19,13 @@ _LR_KEY = "_lr_shipment"
 _POD_KEY = "_pod_shipment"
 _INV_KEY = "_inv_shipment"
 
+#: Columns without which a gap cannot be measured.
+GAP_COLUMNS = {
+    "Quantity_Difference": ["Package_Count", "Received_Packages"],
+    "Weight_Difference": ["Weight_KG", "Charged_Weight"],
+    "Invoice_Difference": ["Total_Invoice_Amount"],
+}
+
 
 def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Receipts left-joined to proofs, then to invoices, on the exact shipment key.
@@ -27,8 +34,9 @@ def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame, within: S
     deduplicated.  A null key matches nothing: such receipts get a join key of
     their own, which spreads them over all tasks.  Orphan proofs and invoices
     drop out.  Both joins use the same key, so the receipts are shuffled once.
-    Because of that, Spark splits a frequent key only with
-    `spark.sql.adaptive.forceOptimizeSkewedJoin` set to true.
+    Because of that, Spark only splits a frequent key where
+    `spark.sql.adaptive.forceOptimizeSkewedJoin` is true, as it is while
+    `materialize` writes a table.
 
     Columns named in `within` (such as a sender) must be equal too, and come first in the result.
     """

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shipment_audit import schemas
 from shipment_audit.operators import clean, reconcile, risk, validate
@@ -41,8 +42,13 @@ class ScoredBatch:
 
 
 def measure(docs: Documents) -> DataFrame:
-    """Matched rows plus the seven uncleaned measures (dates still text)."""
-    return reconcile.add_discrepancies(reconcile.match_documents(docs.lr, docs.pod, docs.invoice))
+    """Matched rows plus the seven uncleaned measures (dates still text).
+
+    A gap is 0 in all rows if the documents lack a column that it needs.
+    """
+    measured = reconcile.add_discrepancies(reconcile.match_documents(docs.lr, docs.pod, docs.invoice))
+    unknown = [gap for gap, needed in reconcile.GAP_COLUMNS.items() if docs.absent & set(needed)]
+    return measured.withColumns({gap: F.lit(0.0) for gap in unknown}) if unknown else measured
 
 
 def prepare(measured: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -52,6 +52,7 @@ class FraudRules:
     inflation_ratio: float = 1.25
     min_missing_pod: int = 2
     invoice_mismatch: float = 100.0
+    missing_invoice_repeats: bool = True  # rows without an invoice number are duplicates of each other
 
 
 @dataclass(frozen=True)

@@ -53,3 +53,45 @@ SELECT *, (SELECT min(r.Shipment_ID) FROM lorry_receipts r
 FROM documents d
 WHERE NOT EXISTS (FROM lorry_receipts r WHERE r.Shipment_ID = d.Shipment_ID)
 """
+
+CLAIM_OVERBILLING = """
+WITH receipts AS (
+  SELECT Shipment_ID, Transport_Company, received_at,
+         coalesce(if(isnan(Freight), NULL, Freight), 0) + coalesce(if(isnan(Loading_Charges), NULL, Loading_Charges), 0)
+           + coalesce(if(isnan(Unloading_Charges), NULL, Unloading_Charges), 0) AS Expected_Amount,
+         coalesce(if(isnan(Package_Count), NULL, Package_Count), 0) AS packages
+  FROM lorry_receipts WHERE Shipment_ID IS NOT NULL
+), latest AS (
+  SELECT * FROM receipts QUALIFY row_number() OVER (
+    PARTITION BY Shipment_ID ORDER BY received_at DESC, Expected_Amount, packages, Transport_Company NULLS LAST) = 1
+), billed AS (
+  SELECT Shipment_ID, count(*) AS Invoices, sum(coalesce(if(isnan(Subtotal), NULL, Subtotal), 0)) AS Billed_Amount
+  FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM freight_invoices) GROUP BY Shipment_ID
+)
+SELECT Shipment_ID, Transport_Company, Invoices, Billed_Amount, Expected_Amount, Billed_Amount - Expected_Amount AS Claim,
+  coalesce((SELECT sum(coalesce(if(isnan(Amount_Due), NULL, Amount_Due), 0)) FROM invoice_payables p
+            WHERE p.Shipment_ID = l.Shipment_ID AND p.Paid_Date IS NOT NULL), 0) AS Paid_Amount
+FROM latest l JOIN billed USING (Shipment_ID)
+WHERE Billed_Amount - Expected_Amount > 100
+"""
+
+ACCRUE_UNBILLED_FREIGHT = """
+WITH arrivals AS (
+  SELECT received_at FROM lorry_receipts UNION ALL SELECT received_at FROM delivery_proofs UNION ALL SELECT received_at FROM freight_invoices
+), months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(received_at)), max(received_at), INTERVAL 1 MONTH)) AS start FROM arrivals
+), receipts AS (
+  SELECT start, Shipment_ID, Transport_Company,
+         coalesce(if(isnan(Freight), NULL, Freight), 0) + coalesce(if(isnan(Loading_Charges), NULL, Loading_Charges), 0)
+           + coalesce(if(isnan(Unloading_Charges), NULL, Unloading_Charges), 0) AS amount
+  FROM lorry_receipts JOIN months ON received_at < start + INTERVAL 1 MONTH
+  WHERE Shipment_ID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY start, Shipment_ID ORDER BY received_at DESC, amount,
+    coalesce(if(isnan(Package_Count), NULL, Package_Count), 0), Transport_Company NULLS LAST) = 1
+)
+SELECT strftime(start, '%Y-%m') AS Month, Transport_Company, count(*) AS Shipments, sum(amount) AS Accrued_Amount
+FROM receipts r
+WHERE EXISTS (FROM delivery_proofs p WHERE p.Shipment_ID = r.Shipment_ID AND p.Status = 'Delivered' AND p.received_at < start + INTERVAL 1 MONTH)
+  AND NOT EXISTS (FROM freight_invoices i WHERE i.Shipment_ID = r.Shipment_ID AND i.received_at < start + INTERVAL 1 MONTH)
+GROUP BY ALL
+"""

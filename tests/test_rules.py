@@ -1,6 +1,7 @@
 """Hand-computed answers for the rules of matching, cleaning, scoring and fraud."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from helpers import documents
 from shipment_audit.operators import clean, fraud, insights, quantiles
 from shipment_audit.operators.reconcile import match_documents
 from shipment_audit.plans.scoring import measure, prepare, score_shipments
+from shipment_audit.plans.storage import materialize
+from shipment_audit.sources import read_documents
 
 
 def _scored(spark, **docs):
@@ -270,3 +273,42 @@ def test_empty_batch_keeps_schemas(spark):
     assert insights.delay_histogram(scored).count() == 0
     profile = {r["Metric"]: r["Value"] for r in insights.invoice_difference_profile(scored).collect()}
     assert profile["count"] == 0.0 and profile["mean"] is None
+
+
+def test_absent_tables_and_columns_leave_gaps_at_zero(spark, tmp_path):
+    # Made-up receipts without the charged weight, and no invoices at all.
+    docs = documents(spark, lr=[{"Shipment_ID": "S1", "Package_Count": 5.0, "Weight_KG": 100.0, "Freight": 900.0}], pod=[{"Shipment_ID": "S1", "Received_Packages": 3.0}])
+    docs.lr.drop("Charged_Weight").write.parquet(f"{tmp_path}/lorry_receipts.parquet")
+    docs.pod.write.parquet(f"{tmp_path}/delivery_proofs.parquet")
+    with pytest.raises(Exception):
+        read_documents(spark, str(tmp_path))
+    row = measure(read_documents(spark, str(tmp_path), complete=False)).first()
+    assert (row.Quantity_Difference, row.Weight_Difference, row.Invoice_Difference, row.Expected_Amount) == (2.0, 0.0, 0.0, 900.0)
+
+
+def test_rows_without_an_invoice_number_need_not_be_duplicates(spark):
+    scored = _scored(spark, lr=[{"Shipment_ID": f"S{i}", "Driver_Name": f"D{i}", "Transport_Company": f"C{i}"} for i in range(4)])
+    rules = replace(fraud.DEFAULT_SETTINGS.fraud, missing_invoice_repeats=False)
+    assert fraud.fraud_flags(scored).count() == 4
+    assert fraud.duplicate_invoices(scored, rules).count() == fraud.fraud_flags(scored, rules).count() == 0
+
+
+def test_written_matches_split_a_frequent_key(spark):
+    # Made-up shipment with very many receipts.
+    lr = [{"Shipment_ID": "S1" if i % 10 else f"T{i}", "LR_Number": f"LR-{i}", "Material": f"{i:>200}"} for i in range(4000)]
+    docs = documents(spark, lr=lr, pod=[{"Shipment_ID": "S1", "Delivery_ID": "D1"}], invoice=[{"Shipment_ID": "S1", "Invoice_ID": "I1"}])
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        matched = materialize(match_documents(docs.lr.repartition(8), docs.pod, docs.invoice), "test-frequent-key")
+        found = matched.where("Shipment_ID = 'S1' and Invoice_ID = 'I1'").groupBy(F.input_file_name()).count().collect()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert len(found) > 1 and sum(r["count"] for r in found) == 3600
