@@ -13,6 +13,7 @@ import heapq
 import json
 import struct
 import unicodedata
+from collections.abc import Iterable
 
 import pyarrow as pa
 import regex
@@ -22,10 +23,8 @@ from pyspark.sql import functions as F
 from shipment_audit.llm.batches import map_texts
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-WHITE = regex.compile(r"\p{White_Space}+")
-CONTROLS = regex.compile("[\x1c-\x1f]")
-#: A codec remembers up to twice so many chunks of text, of at most so many characters: some 40 MB.
-CACHED_CHUNKS, CACHED_LENGTH = 60_000, 40
+#: A codec remembers up to twice so many words, of at most so many characters: some 40 MB.
+CACHED_WORDS, CACHED_LENGTH = 100_000, 40
 
 
 def normalize(text: str) -> str:
@@ -100,42 +99,36 @@ class SubwordCodec:
         self.end = model.get("end_of_word_suffix") or ""
         self.inner = [ids[c] for c in byte_characters()]
         self.final = [ids[c + self.end] for c in byte_characters()]
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.older: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _chunk(self, chunk: str) -> tuple[bytes, str]:
-        """Encode text without white space, by way of its words unless it is one itself."""
-        found = self.older.get(chunk)
+    def _word(self, word: str) -> bytes:
+        """Encode one normalised word that is not in `known`."""
+        found = self.older.get(word)
         if found is None:
-            words = WORDS.findall(normalize(chunk))
-            if words == [chunk]:
-                units = chunk.encode("utf-8")
-                symbols = [self.inner[b] for b in units]
-                symbols[-1] = self.final[units[-1]]
-                ids = merge_word(symbols, self.ranks, self.merged)
-                found = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids) if self.decoding else ""
-            else:
-                parts = [self.known.get(w) or self._chunk(w) for w in words]
-                found = b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]) if self.decoding else ""
-        if len(chunk) <= CACHED_LENGTH:
-            if len(self.known) >= CACHED_CHUNKS:
+            units = word.encode("utf-8")
+            symbols = [self.inner[b] for b in units]
+            symbols[-1] = self.final[units[-1]]
+            ids = merge_word(symbols, self.ranks, self.merged)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_WORDS:
                 self.known, self.older = {}, self.known
-            self.known[chunk] = found
+            self.known[word] = found
         return found
 
     def encode(self, text: str | None) -> tuple[bytes, str]:
         """Token ids as little-endian unsigned 32-bit integers, and the text they decode to."""
-        parts: list[tuple[bytes, str]] = []
+        parts: list[bytes] = []
         for piece in self.marks.split(text or "") if self.marks else [text or ""]:
             if piece in self.special:
-                parts.append((struct.pack("<I", self.special[piece]), piece))
+                parts.append(struct.pack("<I", self.special[piece]))
             elif piece:
-                # str.split() would also cut at four control characters that are not white space.
-                chunks = WHITE.split(piece) if CONTROLS.search(piece) else piece.split()
-                parts += [self.known.get(c) or self._chunk(c) for c in chunks]
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]]) if self.decoding else ""
+                parts += [self.known.get(w) or self._word(w) for w in WORDS.findall(normalize(piece))]
+        ids = b"".join(parts)
+        return ids, self.decode(struct.unpack(f"<{len(ids) // 4}I", ids)) if self.decoding else ""
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The ids' vocabulary strings, special tokens included; unknown ids are left out."""
         return " ".join([self.strings[i] for i in ids if i in self.strings])
 

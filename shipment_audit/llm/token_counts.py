@@ -10,12 +10,16 @@ as one without being merged; only the other words are.
 from __future__ import annotations
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipment_audit.llm.batches import map_texts
-from shipment_audit.llm.subwords import CONTROLS, WHITE, WORDS, SubwordCodec, byte_characters, codec, merge_word, normalize
+from shipment_audit.llm.subwords import WORDS, SubwordCodec, byte_characters, codec, merge_word, normalize
 
+WHITE = regex.compile(r"\p{White_Space}+")
+#: Characters at which `str.split` cuts although they are no white space.
+CONTROLS = regex.compile("[\x1c-\x1f]")
 #: A worker remembers the counts of up to twice so many words, of at most so many characters.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 40
 NO_MERGE = 1 << 62
