@@ -3,10 +3,12 @@
 import itertools
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shipment_audit.llm import mixing, near_duplicates, pitman_yor, repeated_passages, vector_search
 
@@ -116,6 +118,42 @@ def test_language_model_beats_add_one_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_which_word_follows(spark):
+    random.seed(8)
+    # Made-up texts in which each word has three followers.
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "e", "ino", "u")]
+    follow = {w: random.sample(words, 3) for w in words}
+    texts = []
+    for _ in range(120):
+        text = [random.choice(words)]
+        while len(text) < 80:
+            text.append(random.choice(follow[text[-1]]))
+        texts.append(text)
+    mixed = [random.sample(t, len(t)) for t in texts[:20]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + mixed)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in pitman_yor.score_documents(docs, (docs.doc_id < 20) | (docs.doc_id >= 120)).collect()}
+    for i in range(20):
+        assert found[i].base_score == pytest.approx(found[120 + i].base_score)
+        assert found[i].score > 0.6 * found[i].base_score > found[120 + i].score
+
+
+def test_language_model_chances_sum_to_one(docs):
+    blocks = pitman_yor.count_blocks(docs, F.lit(False), 3)
+    asked = blocks.select(F.posexplode("asked").alias("shard", "one")).select("shard", "one.*")
+    counted = asked.groupBy("shard").applyInArrow(pitman_yor._merge_counts, pitman_yor.COUNTED)
+    sweeps = pitman_yor.sample_sweeps(counted, sweeps=3, kept=2, seed=0)
+    shards = [pitman_yor.Shard.read(r.asDict()) for r in counted.collect()]
+    predictions = [pitman_yor.Predictions(s, sweeps, 0) for s in shards]
+    for before in (b"", b"one", b"never seen"):
+        context = zlib.crc32(before) % pitman_yor.CONTEXTS
+        total = predictions[0].of([b"not in any text"], np.array([1]), np.array([context]))[1].sum()
+        for shard, prediction in zip(shards, predictions):
+            size = len(shard.words)
+            total += prediction.of(shard.words, np.ones(size, int), np.full(size, context))[1].sum()
+        assert total == pytest.approx(1, abs=1e-4)
+
+
 def test_nearest_vectors(spark):
     table = np.random.default_rng(5).integers(-9, 9, (700, 6)).astype(float)
     table[300:500] = table[300]
