@@ -187,8 +187,8 @@ class Shard:
 
     @classmethod
     def read(cls, row: dict) -> Shard:
-        words, uses = unpack_words(row["words"]), np.frombuffer(row["uses"], np.uint16)
-        context, counts = np.frombuffer(row["contexts"], np.uint16), np.frombuffer(row["counts"], np.int64)
+        words, uses = unpack_words(row["words"]), unpack(row["uses"], np.uint16)
+        context, counts = unpack(row["contexts"], np.uint16), unpack(row["counts"], np.int64)
         return cls(row["shard"], words, np.repeat(np.arange(len(words)), uses), context.astype(np.int64), counts)
 
     def seat(self, last: Sweep, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,6 +208,16 @@ class Shard:
         return after, customers, seat(customers, last.new * spelled, random, last.discounts[1])
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Short codes for frequent bytes only, as unsorted numbers hold no longer repeats worth searching for."""
+    coder = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return coder.compress(numbers.tobytes()) + coder.flush()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), kind)
+
+
 def pack_words(words: list[bytes]) -> bytes:
     return zlib.compress(b"\n".join([*words, b""]), 1)
 
@@ -247,8 +257,8 @@ def count_blocks(docs: DataFrame, held_out: Column, shards: int) -> DataFrame:
             split = zip(shares, np.split(uses.astype(np.uint16), cuts), np.split((pairs % CONTEXTS).astype(np.uint16), parts), np.split(trained, parts))
             row = {
                 "block": partition << 32 | number, "ids": batch.column("doc_id").to_pylist(), "held": held, "sizes": sizes,
-                "tokens": zlib.compress(np.diff(tokens, prepend=np.uint32(0)).tobytes(), 1),
-                "asked": [{"words": pack_words(s), "uses": u.tobytes(), "contexts": c.tobytes(), "trained": t.tobytes()} for s, u, c, t in split],
+                "tokens": pack(np.diff(tokens, prepend=np.uint32(0))),
+                "asked": [{"words": pack_words(s), "uses": pack(u), "contexts": pack(c), "trained": t.tobytes()} for s, u, c, t in split],
             }
             yield pa.RecordBatch.from_pylist([row], schema)
 
@@ -273,7 +283,7 @@ def _merge_counts(key: tuple, block: pa.Table) -> pa.Table:
         words = unpack_words(row["words"])
         at = np.fromiter((place.setdefault(w, len(place)) for w in words), np.int64, len(words))
         trained = np.frombuffer(row["trained"], np.uint32)
-        pairs = np.repeat(at, np.frombuffer(row["uses"], np.uint16)) * CONTEXTS + np.frombuffer(row["contexts"], np.uint16)
+        pairs = np.repeat(at, unpack(row["uses"], np.uint16)) * CONTEXTS + unpack(row["contexts"], np.uint16)
         keys.append(pairs[trained > 0])
         counts.append(trained[trained > 0].astype(np.int64))
     pairs, rows = np.concatenate(keys), np.concatenate(counts)
@@ -286,8 +296,8 @@ def _merge_counts(key: tuple, block: pa.Table) -> pa.Table:
     total = np.bincount(at, rows, len(pairs)).astype(np.int64)
     uses = np.bincount(pairs // CONTEXTS, minlength=len(words))
     found = {
-        "shard": key[0].as_py(), "words": pack_words(words), "uses": uses.astype(np.uint16).tobytes(),
-        "contexts": (pairs % CONTEXTS).astype(np.uint16).tobytes(), "counts": total.tobytes(), "n": int(total.sum()), "size": len(words),
+        "shard": key[0].as_py(), "words": pack_words(words), "uses": pack(uses.astype(np.uint16)),
+        "contexts": pack((pairs % CONTEXTS).astype(np.uint16)), "counts": pack(total), "n": int(total.sum()), "size": len(words),
         "once": [int((x == 1).sum()) for x in (total, uses)], "twice": [int((x == 2).sum()) for x in (total, uses)],
     }
     return pa.Table.from_pylist([found])
@@ -402,8 +412,8 @@ def score_documents(docs: DataFrame, held_out: Column, sweeps: int = 5, kept: in
         counts, logs = [], []
         for i in range(len(wanted)):
             words, uses, contexts = (wanted.column(c)[i].as_py() for c in ("words", "uses", "contexts"))
-            count, chance = predictions.of(unpack_words(words), np.frombuffer(uses, np.uint16), np.frombuffer(contexts, np.uint16))
-            counts.append(count.tobytes())
+            count, chance = predictions.of(unpack_words(words), unpack(uses, np.uint16), unpack(contexts, np.uint16))
+            counts.append(pack(count))
             logs.append(np.log10(chance).astype(np.float32).tobytes())
         columns = [wanted["block"], wanted["shard"], wanted["uses"], pa.array(counts, pa.binary()), pa.array(logs, pa.binary())]
         return pa.table(columns, ["block", "shard", "uses", "counts", "logs"])
@@ -416,10 +426,10 @@ def score_documents(docs: DataFrame, held_out: Column, sweeps: int = 5, kept: in
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
                 answers = row["answers"].as_py()
-                uses = np.frombuffer(b"".join(a["uses"] for a in answers), np.uint16)
-                counts = np.repeat(np.frombuffer(b"".join(a["counts"] for a in answers), np.int64), uses)
+                uses = np.concatenate([unpack(a["uses"], np.uint16) for a in answers])
+                counts = np.repeat(np.concatenate([unpack(a["counts"], np.int64) for a in answers]), uses)
                 logs = np.frombuffer(b"".join(a["logs"] for a in answers), np.float32).astype(np.float64)
-                tokens = np.cumsum(np.frombuffer(zlib.decompress(row["tokens"].as_py()), np.uint32), dtype=np.uint32)
+                tokens = np.cumsum(unpack(row["tokens"].as_py(), np.uint32), dtype=np.uint32)
                 sizes = row["sizes"].values.to_numpy()
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((counts + 1) / (n + distinct + 1))
