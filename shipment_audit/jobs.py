@@ -105,6 +105,11 @@ def disputed_invoice_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return payables.disputed_ageing(spark.read.parquet(f"{folder}/invoice_payables.parquet"), settle_invoices(spark, folder))
 
 
+def audit_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """What the documents known on the day of each payment said about paying it."""
+    return payables.audit_payments(read_documents(spark, folder, keep_arrival=True), spark.read.parquet(f"{folder}/invoice_payables.parquet"))
+
+
 def claim_overbilling(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments billed for more than their receipt in total, and what to claim back."""
     return payables.claim_overbilling(read_documents(spark, folder, keep_arrival=True), spark.read.parquet(f"{folder}/invoice_payables.parquet"))

@@ -1,30 +1,30 @@
-"""Which invoices to pay or claim back, disputed payables, unbilled freight, and documents without a receipt."""
+"""Which invoices to pay or claim back, what was known when they were paid, disputed payables, unbilled freight, and documents without a receipt."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
-from shipment_audit.functions import missing_as_zero, own_key_if_missing
+from shipment_audit.functions import missing_as_zero, nan_to_null, own_key_if_missing
 from shipment_audit.operators.reconcile import expected_amount
 from shipment_audit.sources.documents import Documents
 
 APPROVED = "Auto approve payment"
 
 
-def latest_receipts(lr: DataFrame) -> DataFrame:
-    """Expected amount and packages of each shipment's receipt that arrived last.
+def latest_receipts(lr: DataFrame, *within: str) -> DataFrame:
+    """Expected amount and packages of each shipment's receipt that arrived last, also for each value of the columns `within`.
 
     Of receipts that arrived together, the smallest amount counts, then the
     smallest number of packages.
     """
     # The largest negated amount is the smallest amount.
     order = F.struct("received_at", (-expected_amount()).alias("amount"), (-missing_as_zero("Package_Count")).alias("packages"))
-    last = lr.where(F.col(schemas.KEY).isNotNull()).groupBy(schemas.KEY).agg(F.max(order).alias("last"))
-    return last.select(schemas.KEY, (-F.col("last.amount")).alias("Expected_Amount"), (-F.col("last.packages")).alias("packages"))
+    last = lr.where(F.col(schemas.KEY).isNotNull()).groupBy(schemas.KEY, *within).agg(F.max(order).alias("last"))
+    return last.select(schemas.KEY, *within, (-F.col("last.amount")).alias("Expected_Amount"), (-F.col("last.packages")).alias("packages"))
 
 
 def latest_carriers(lr: DataFrame, *within: str) -> DataFrame:
@@ -41,6 +41,18 @@ def latest_carriers(lr: DataFrame, *within: str) -> DataFrame:
     return last.select(schemas.KEY, *within, (-F.col("last.amount")).alias("Expected_Amount"), "last.Transport_Company")
 
 
+def _decision(receipt: Column, repeated: Column, delivered: Column, complete: Column, tolerance: float) -> Column:
+    """The first reason not to pay an invoice, or its approval; the conditions are never null."""
+    return (
+        F.when(~receipt, "No lorry receipt")
+        .when(repeated, "Duplicate invoice")
+        .when(~delivered, "Request POD confirmation")
+        .when(~complete, "Verify package count")
+        .when(F.abs(missing_as_zero("Subtotal") - F.col("Expected_Amount")) > tolerance, "Investigate invoice mismatch")
+        .otherwise(APPROVED)
+    )
+
+
 def settle_invoices(docs: Documents, tolerance: float = 100.0) -> DataFrame:
     """Decide for every distinct invoice whether to pay it.
 
@@ -63,19 +75,54 @@ def settle_invoices(docs: Documents, tolerance: float = 100.0) -> DataFrame:
 
     known = invoices.join(shipments, own_key_if_missing(schemas.KEY, *names) == F.col("shipment"), "left")
     known = known.join(repeated, own_key_if_missing("Invoice_ID", *names) == F.col("number"), "left")
-    decision = (
-        F.when(F.col("shipment").isNull(), "No lorry receipt")
-        .when(F.col("number").isNotNull(), "Duplicate invoice")
-        .when(F.col("complete").isNull(), "Request POD confirmation")
-        .when(~F.col("complete"), "Verify package count")
-        .when(F.abs(missing_as_zero("Subtotal") - F.col("Expected_Amount")) > tolerance, "Investigate invoice mismatch")
-        .otherwise(APPROVED)
-    )
+    complete = F.coalesce("complete", F.lit(False))
+    decision = _decision(F.col("shipment").isNotNull(), F.col("number").isNotNull(), F.col("complete").isNotNull(), complete, tolerance)
     return known.select(
         schemas.KEY, "Invoice_ID", "Carrier_Name", "Subtotal", "Total_Invoice_Amount", "Expected_Amount", decision.alias("Decision")
     )
 
 
+def audit_payments(docs: Documents, payables: DataFrame, tolerance: float = 100.0) -> DataFrame:
+    """What `settle_invoices` would have said about each payment on the day it was made, and how often it was paid before.
+
+    Only documents received by that day count, so an invoice that is approved
+    today may have been paid without proof.  No day is replayed: each fact a
+    decision rests on is dated with the day from which it was known, and
+    compared with the day of payment.  `Decisions` is empty for payments whose
+    invoice had not arrived.  `docs` must hold `received_at`; repeated
+    documents change nothing.
+    """
+    paid = payables.where(F.col("Paid_Date").isNotNull()).select("payable_id", schemas.KEY, "Invoice_ID", "Vendor_Name", nan_to_null("Amount_Due").alias("Amount_Due"), "Paid_Date")
+    paid = paid.withColumn("day", F.to_date("Paid_Date"))
+    arrived = F.to_date("received_at")
+    item = [schemas.KEY, "Invoice_ID"]
+
+    # Windows run over one row for each calendar day of a key.
+    receipts = latest_receipts(docs.lr.withColumn("since", arrived), "since")
+    receipts = receipts.withColumn("until", F.lead("since").over(Window.partitionBy(schemas.KEY).orderBy("since")))
+    invoices = docs.invoice.groupBy(*schemas.names(schemas.INVOICE_COLUMNS)).agg(F.min(arrived).alias("billed"))
+    so_far = F.sum("n").over(Window.partitionBy("Invoice_ID").orderBy("billed"))
+    numbers = invoices.where(F.col("Invoice_ID").isNotNull()).groupBy("Invoice_ID", "billed").agg(F.count("*").alias("n")).withColumn("uses", so_far)
+    repeated = numbers.where("uses > 1").groupBy("Invoice_ID").agg(F.min("billed").alias("repeated"))
+    complete = docs.pod.where(F.col("Status") == "Delivered").groupBy(schemas.KEY, missing_as_zero("Received_Packages").alias("packages")).agg(F.min(arrived).alias("complete"))
+    delivered = complete.groupBy(schemas.KEY).agg(F.min("complete").alias("delivered"))
+
+    asked = paid.select(*item, "day").distinct().join(invoices.select(*item, "Subtotal", "billed"), item).where("billed <= day")
+    valid = (F.col("a.day") >= F.col("r.since")) & (F.col("r.until").isNull() | (F.col("a.day") < F.col("r.until")))
+    known = asked.alias("a").join(receipts.alias("r"), (F.col(f"a.{schemas.KEY}") == F.col(f"r.{schemas.KEY}")) & valid, "left").select("a.*", "Expected_Amount", "packages")
+    known = known.join(repeated, "Invoice_ID", "left").join(delivered, schemas.KEY, "left").join(complete, [schemas.KEY, "packages"], "left")
+    by_then = [F.coalesce(F.col(c) <= F.col("day"), F.lit(False)) for c in ("repeated", "delivered", "complete")]
+    decision = _decision(F.col("Expected_Amount").isNotNull(), *by_then, tolerance)
+    decided = known.groupBy(*item, "day").agg(F.array_sort(F.collect_set(decision)).alias("Decisions"))
+
+    # A payment without a shipment or invoice number repeats none.
+    same = [F.when(F.col(schemas.KEY).isNull() | F.col("Invoice_ID").isNull(), F.col("payable_id")), F.col(schemas.KEY), F.col("Invoice_ID")]
+    earlier = F.row_number().over(Window.partitionBy(*same).orderBy("Paid_Date", "payable_id")) - 1
+    return paid.withColumn("Earlier_Payments", earlier.cast("long")).join(decided, [*item, "day"], "left").select(
+        "payable_id", "Vendor_Name", "Amount_Due", "Paid_Date", F.coalesce("Decisions", F.array().cast("array<string>")).alias("Decisions"), "Earlier_Payments"
+    )
+
+
 def disputed_ageing(payables: DataFrame, settled: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Number and amount of open payables in dispute, per vendor and days overdue.
 

@@ -95,3 +95,45 @@ WHERE EXISTS (FROM delivery_proofs p WHERE p.Shipment_ID = r.Shipment_ID AND p.S
   AND NOT EXISTS (FROM freight_invoices i WHERE i.Shipment_ID = r.Shipment_ID AND i.received_at < start + INTERVAL 1 MONTH)
 GROUP BY ALL
 """
+
+AUDIT_PAYMENTS = """
+WITH payments AS (
+  SELECT *, Paid_Date::DATE AS day FROM invoice_payables WHERE Paid_Date IS NOT NULL
+), asked AS (
+  SELECT DISTINCT Shipment_ID, Invoice_ID, day FROM payments
+), invoices AS (
+  SELECT * EXCLUDE (received_at), min(received_at)::DATE AS billed FROM freight_invoices GROUP BY ALL
+), receipts AS (
+  SELECT Shipment_ID, received_at,
+         coalesce(if(isnan(Freight), NULL, Freight), 0) + coalesce(if(isnan(Loading_Charges), NULL, Loading_Charges), 0)
+           + coalesce(if(isnan(Unloading_Charges), NULL, Unloading_Charges), 0) AS amount,
+         coalesce(if(isnan(Package_Count), NULL, Package_Count), 0) AS packages
+  FROM lorry_receipts
+), latest AS (
+  SELECT Shipment_ID, Invoice_ID, day, amount, packages
+  FROM asked JOIN receipts USING (Shipment_ID) WHERE received_at::DATE <= day
+  QUALIFY row_number() OVER (PARTITION BY Shipment_ID, Invoice_ID, day ORDER BY received_at DESC, amount, packages) = 1
+), proofs AS (
+  SELECT Shipment_ID, Invoice_ID, day, list(coalesce(if(isnan(Received_Packages), NULL, Received_Packages), 0)) AS received
+  FROM asked JOIN delivery_proofs USING (Shipment_ID) WHERE Status = 'Delivered' AND received_at::DATE <= day GROUP BY ALL
+), uses AS (
+  SELECT a.Shipment_ID, a.Invoice_ID, day, count(*) AS uses
+  FROM asked a JOIN invoices i ON i.Invoice_ID = a.Invoice_ID AND billed <= day GROUP BY ALL
+), decided AS (
+  SELECT DISTINCT Shipment_ID, Invoice_ID, day,
+    CASE WHEN amount IS NULL THEN 'No lorry receipt' WHEN uses > 1 THEN 'Duplicate invoice'
+         WHEN received IS NULL THEN 'Request POD confirmation'
+         WHEN NOT list_contains(received, packages) THEN 'Verify package count'
+         WHEN abs(coalesce(if(isnan(Subtotal), NULL, Subtotal), 0) - amount) > 100 THEN 'Investigate invoice mismatch'
+         ELSE 'Auto approve payment' END AS Decision
+  FROM asked JOIN invoices USING (Shipment_ID, Invoice_ID) LEFT JOIN latest USING (Shipment_ID, Invoice_ID, day)
+  LEFT JOIN proofs USING (Shipment_ID, Invoice_ID, day) LEFT JOIN uses USING (Shipment_ID, Invoice_ID, day)
+  WHERE billed <= day
+), decisions AS (
+  SELECT Shipment_ID, Invoice_ID, day, list(Decision ORDER BY Decision) AS Decisions FROM decided GROUP BY ALL
+)
+SELECT payable_id, Vendor_Name, if(isnan(Amount_Due), NULL, Amount_Due) AS Amount_Due, Paid_Date, coalesce(Decisions, []) AS Decisions,
+  (SELECT count(*) FROM payments o WHERE o.Shipment_ID = p.Shipment_ID AND o.Invoice_ID = p.Invoice_ID
+   AND (o.Paid_Date < p.Paid_Date OR (o.Paid_Date = p.Paid_Date AND o.payable_id < p.payable_id))) AS Earlier_Payments
+FROM payments p LEFT JOIN decisions USING (Shipment_ID, Invoice_ID, day)
+"""

@@ -16,6 +16,7 @@ STATEMENTS = {
     "settle_invoices": payables.SETTLE_INVOICES,
     "disputed_invoice_ageing": payables.DISPUTED_INVOICE_AGEING,
     "unmatched_documents": payables.UNMATCHED_DOCUMENTS,
+    "audit_payments": payables.AUDIT_PAYMENTS,
     "claim_overbilling": payables.CLAIM_OVERBILLING,
     "accrue_unbilled_freight": payables.ACCRUE_UNBILLED_FREIGHT,
 }
