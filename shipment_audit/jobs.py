@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipment_audit import schemas
-from shipment_audit.operators import clean, fraud, header_names, insights, payables, validate, views
+from shipment_audit.operators import clean, fraud, header_names, insights, payables, transit, validate, views
 from shipment_audit.plans import partners
 from shipment_audit.plans.scoring import ScoredBatch, measure, prepare, score_shipments as _score
 from shipment_audit.plans.storage import materialize, publish_tables, shared_work_folder
@@ -545,6 +545,11 @@ def upsert_matched_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return store.current()
 
 
+def forecast_transit_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected and latest transit days of every receipt, learned from earlier deliveries."""
+    return transit.forecast_transit_days(read_documents(spark, folder, keep_arrival=True))
+
+
 def learned_fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Learned fraud probability per shipment (logistic regression on the batch)."""
     from shipment_audit.operators import learned
