@@ -42,6 +42,21 @@ def test_null_keys_match_nothing_and_duplicates_multiply(spark):
     assert {r["Invoice_ID"] for r in rows if r["Shipment_ID"] == "S1"} == {"I1"}
 
 
+def test_a_crowded_key_is_matched_by_several_tasks(spark):
+    docs = documents(
+        spark,
+        lr=[{"Shipment_ID": k, "LR_Number": f"L{i}"} for i, k in enumerate(["-"] * 60 + ["S1", "S1", "S2", None])],
+        pod=[{"Shipment_ID": k, "Delivery_ID": f"D{i}"} for i, k in enumerate(["-"] * 60 + ["S1", None])],
+        invoice=[{"Shipment_ID": k, "Invoice_ID": f"I{i}"} for i, k in enumerate(["-"] * 60 + ["S1", "S1", None])],
+    )
+    ids = ["Shipment_ID", "LR_Number", "Delivery_ID", "Invoice_ID"]
+    found, plain = measure(docs, crowded=True), measure(docs)
+    assert found.columns == plain.columns
+    assert found.count() == plain.count() == 60**3 + 4 + 2
+    assert found.select(ids).exceptAll(plain.select(ids)).isEmpty()
+    assert found.where("Shipment_ID = '-'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_two_proofs_make_one_invoice_a_duplicate(spark):
     scored = _scored(
         spark,
