@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn each document into token ids, packed as little-endian 32-bit integers."""
-    encoded = subwords.encode_documents(docs, queries.vocabulary_file(), decoding=False)
-    return encoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """Turn each document into token ids, packed as little-endian 32-bit integers, and the text that they decode to."""
+    encoded = subwords.encode_documents(docs, queries.vocabulary_file())
+    return encoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
 STAGES = [

@@ -18,3 +18,11 @@ def test_rows_without_an_id_stay_single(spark):
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert max(mixed.values()) <= 3
     assert sum(mixed.values()) <= 14
+
+
+def test_encoded_documents_carry_their_decoded_text(spark):
+    docs = spark.createDataFrame([(1, "The Cat sat."), (2, None)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert found[1].n_tokens * 4 == len(found[1].token_ids) > 0
+    assert found[1].decoded.replace("</w>", "").replace(" ", "") == "thecatsat."
+    assert (found[2].n_tokens, found[2].decoded) == (0, "")
