@@ -276,18 +276,16 @@ def charge_composition(scored: DataFrame) -> DataFrame:
 def exposure_matrix(scored: DataFrame) -> DataFrame:
     """Carrier x lane exposure in long form, gaps as 0.
 
-    The result has |carriers| x |lanes| rows by definition: both factors are
-    distinct label sets, and the product is formed once from them (adaptive
-    execution broadcasts whichever side turns out small).  For very wide
+    The result has |carriers| x |lanes| rows by definition.  Each lane keeps
+    its own cells, at most one for each carrier, while it meets all carriers,
+    so the product is never shuffled.  For very wide
     batches `exposure_by_carrier_lane` is the sparse form of the same numbers.
     """
-    cells = exposure_by_carrier_lane(scored)
     carriers = _carriers(scored).select(CARRIER).distinct()
-    lanes = cells.select("Lane").distinct()
-    grid = carriers.crossJoin(lanes)
-    return grid.join(cells, [CARRIER, "Lane"], "left").select(
-        CARRIER, "Lane", F.coalesce(F.col("Invoice_Difference"), F.lit(0.0)).alias("Exposure")
-    )
+    own = F.map_from_entries(F.collect_list(F.struct(CARRIER, "Invoice_Difference"))).alias("_own")
+    lanes = exposure_by_carrier_lane(scored).groupBy("Lane").agg(own)
+    exposure = F.coalesce(F.try_element_at("_own", F.col(CARRIER)), F.lit(0.0))
+    return lanes.crossJoin(F.broadcast(carriers)).select(CARRIER, "Lane", exposure.alias("Exposure"))
 
 
 def _top_labels(cells: DataFrame, key: str, k: int) -> DataFrame:

@@ -31,3 +31,12 @@ def test_scoring_stage_writes_only_named_columns(spark):
     assert "Transport_Company" in batch.filled.columns
     assert not {"Material", "Receiver_Name", "Origin"} & set(batch.filled.columns)
     assert insights.carrier_risk(batch.scored).first().Shipment_Count == 1
+
+
+def test_exposure_matrix_never_shuffles_the_product(spark):
+    rows = [("A", "X", "Y", 5.0), ("A", "X", "Y", 2.0), ("B", None, "Y", 3.0), (None, "X", "Z", 9.0)]
+    scored = spark.createDataFrame(rows, "Transport_Company string, Origin string, Destination string, Invoice_Difference double")
+    matrix = insights.exposure_matrix(scored)
+    assert sorted(tuple(r) for r in matrix.collect()) == [("A", "X → Y", 7.0), ("A", "nan → Y", 0.0), ("B", "X → Y", 0.0), ("B", "nan → Y", 3.0)]
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Join Cross" in plan
