@@ -19,6 +19,8 @@ _LR_KEY = "_lr_shipment"
 _POD_KEY = "_pod_shipment"
 _INV_KEY = "_inv_shipment"
 _SHARE = "_share"
+# Columns that every measure needs anyway, so that no other one is read and shuffled for the key.
+_SPREAD_BY = ["LR_Number", "Package_Count", "Weight_KG", "Charged_Weight", "Freight"]
 
 #: A shipment with more matched rows than this is dealt over several tasks by `match_crowded_documents`.
 ROWS_PER_SHARE = 100_000
@@ -52,7 +54,7 @@ def match_documents(lr: DataFrame, pod: DataFrame, invoice: DataFrame, within: S
         F.col(schemas.KEY).alias(_INV_KEY), *schemas.names(schemas.INVOICE_COLUMNS)[1:], *(F.col(c).alias(f"_inv_{c}") for c in within)
     )
     names = schemas.names(schemas.LR_COLUMNS)
-    receipts = lr.select(*within, *names, own_key_if_missing(schemas.KEY, *names).alias(_LR_KEY))
+    receipts = lr.select(*within, *names, own_key_if_missing(schemas.KEY, *_SPREAD_BY).alias(_LR_KEY))
     if tasks:
         receipts = receipts.repartition(tasks, _LR_KEY, *within)
     same_pod = [F.col(_LR_KEY) == F.col(_POD_KEY), *(F.col(c) == F.col(f"_pod_{c}") for c in within)]

@@ -31,11 +31,8 @@ def stage_arrivals(documents: DataFrame, folder: str) -> DataFrame:
     batch.  Landing tables already partitioned by arrival date need no staging.
     """
     month = F.substring("day", 1, 7)
-    # Several tasks write a month, so that no task holds a whole one.
-    parts = F.pmod(F.xxhash64("Shipment_ID", "received_at"), F.lit(8))
-    documents.withColumn("month", month).repartition("month", parts).write.mode("errorifexists").partitionBy(
-        "month"
-    ).parquet(folder)
+    # Each task writes the months that it reads.  Tables are kept in order of arrival, so those are few without a shuffle.
+    documents.withColumn("month", month).write.mode("errorifexists").partitionBy("month").parquet(folder)
     spark = documents.sparkSession
     return spark.read.schema(documents.schema.add("month", "string")).parquet(folder)
 

@@ -42,6 +42,13 @@ def test_null_keys_match_nothing_and_duplicates_multiply(spark):
     assert {r["Invoice_ID"] for r in rows if r["Shipment_ID"] == "S1"} == {"I1"}
 
 
+def test_matching_reads_no_column_that_is_not_asked_for(spark):
+    docs = documents(spark, lr=[{"Shipment_ID": "S1", "Material": "Steel"}])
+    keys = match_documents(docs.lr, docs.pod, docs.invoice).select("Shipment_ID", "Delivery_ID")
+    plan = keys._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Material#") <= 1  # only where the table lists its columns
+
+
 def test_a_crowded_key_is_matched_by_several_tasks(spark):
     docs = documents(
         spark,
